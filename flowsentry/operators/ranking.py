@@ -39,8 +39,10 @@ def dense_positions(values: DataFrame, group_col: str, value_col: str, out_col:
             pdf["_local"] = pd.Series(local, dtype="int64", index=pdf.index)
             yield pdf
 
-    numbered = ranged.mapInPandas(number, schema)
-    counts = ranged.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    # range bounds come from sampling; materialise once so that the numbering
+    # and the per-partition counts below see the same partitions
+    numbered = ranged.mapInPandas(number, schema).checkpoint(eager=True)
+    counts = numbered.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
     # one offset row per (partition, group present in it): bounded by partitions + groups

@@ -147,3 +147,33 @@ SELECT_FEATURES_SQL = """
 SELECT attempted_category, bwd_seg_size_avg, bwd_pkt_len_mean, bwd_pkt_len_std, bwd_pkt_len_max,
        subflow_bwd_bytes, pkt_len_std, pkt_len_mean, label FROM flow_records
 """
+
+_FILLED_MEAN = ", ".join(f"coalesce({_finite(c)}, avg({_finite(c)}) OVER ()) AS {c}" for c in FEATURES)
+
+ANOVA_F_SCORES_SQL = (
+    f"WITH l AS (SELECT {STRIPPED_LABEL} AS class, {_FILLED_MEAN} FROM flow_records WHERE label IS NOT NULL), "
+    + "u AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {i + 1} AS ordinal, class, {c} AS x FROM l" for i, c in enumerate(FEATURES))
+    + "), g AS (SELECT feature, ordinal, class, count(*) AS nc, avg(x) AS mc FROM u GROUP BY ALL), "
+    "t AS (SELECT feature, ordinal, count(*) AS n, avg(x) AS m, min(x) AS lo, max(x) AS hi, "
+    "count(DISTINCT class) AS k FROM u GROUP BY ALL), "
+    "w AS (SELECT u.feature, sum((x - mc) * (x - mc)) AS ssw FROM u JOIN g USING (feature, ordinal, class) GROUP BY 1), "
+    "b AS (SELECT g.feature, sum(nc * (mc - m) * (mc - m)) AS ssb FROM g JOIN t USING (feature) GROUP BY 1), "
+    "f AS (SELECT t.feature, t.ordinal, (lo IS NULL OR lo = hi) AS constant, "
+    "(ssb / (k - 1)) / (ssw / (n - k)) AS f FROM t JOIN w USING (feature) JOIN b USING (feature)), "
+    "s AS (SELECT feature, ordinal, constant, CASE WHEN constant OR f IS NULL OR isnan(f) OR isinf(f) "
+    "THEN 0.0 ELSE f END AS f_score FROM f) "
+    "SELECT feature, CAST(ordinal AS INTEGER) AS ordinal, f_score, "
+    "CAST(row_number() OVER (ORDER BY f_score DESC, constant, ordinal) AS INTEGER) AS rank FROM s")
+
+RANK_FEATURES_SQL = ("SELECT rank, feature, f_score FROM (" + ANOVA_F_SCORES_SQL + ") WHERE rank <= 10")
+
+_ZERO = ", ".join(f"coalesce({_finite(c)}, 0.0) AS {c}" for c in FEATURES)
+
+ROBUST_SCALE_SQL = (
+    f"WITH z AS (SELECT flow_id, ts, {_ZERO}, label FROM flow_records), q AS (SELECT "
+    + ", ".join(f"quantile_cont({c}, 0.5) AS m_{c}, quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) AS r_{c}"
+                for c in FEATURES)
+    + " FROM z) SELECT flow_id, ts, "
+    + ", ".join(f"({c} - m_{c}) / CASE WHEN r_{c} = 0 THEN 1 ELSE r_{c} END AS {c}" for c in FEATURES)
+    + ", label FROM z, q")

@@ -90,7 +90,7 @@ def test_feature_catalog(spark, sf001, duck_factory):
         vals.sort()
         assert [i for i, _ in vals] == list(range(len(vals)))
         assert [v for _, v in vals] == sorted(v for _, v in vals)
-    want = con.sql(f"SELECT count(DISTINCT {s.STRIPPED_LABEL.replace('label', 'sensor')}) FROM flow_records").fetchone()[0]
+    want = con.execute(f"SELECT count(DISTINCT {s.STRIPPED_LABEL.replace('label', 'sensor')}) FROM flow_records").fetchone()[0]
     assert len(by_col["sensor"]) == want
 
 
@@ -99,9 +99,9 @@ def test_distinct_counts_exact_and_approx(spark, sf001, duck_factory):
     exact = {r.column_name: r.distinct_count for r in q.distinct_counts(spark, sf001).collect()}
     approx = {r.column_name: r.distinct_estimate for r in q.approx_distinct_counts(spark, sf001).collect()}
     for col, n in exact.items():
-        typ = con.sql(f"SELECT typeof({col}) FROM flow_records LIMIT 1").fetchone()[0]
+        typ = con.execute(f"SELECT typeof({col}) FROM flow_records LIMIT 1").fetchone()[0]
         cond = f"WHERE NOT isnan({col})" if typ == "DOUBLE" else ""
-        want = con.sql(f"SELECT count(DISTINCT {col}) FROM flow_records {cond}").fetchone()[0]
+        want = con.execute(f"SELECT count(DISTINCT {col}) FROM flow_records {cond}").fetchone()[0]
         assert n == want, col
         assert abs(approx[col] - n) <= 0.05 * n, col
 
