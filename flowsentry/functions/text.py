@@ -33,5 +33,11 @@ def shorten(c: Column | str, limit: int, keep: int) -> Column:
 
 
 def percent_text(fraction: Column, decimals: int = 2) -> Column:
-    """A share as percent text with fixed decimals, e.g. 0.9753 -> '97.53%' (null stays null)."""
-    return F.format_string(f"%.{decimals}f%%", fraction * F.lit(100.0))
+    """A share as percent text with fixed decimals, e.g. 0.9753 -> '97.53%' (null stays null).
+
+    Rounding follows the exact binary value of share x 100 (so 74.725, stored
+    just below the half, gives '74.72'), as printf-style formatting does.
+    Shares here are at most 1, so no thousands separator can appear.
+    """
+    return F.when(fraction.isNotNull(),
+                  F.concat(F.format_number(fraction * F.lit(100.0), decimals), F.lit("%")))
