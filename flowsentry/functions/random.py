@@ -22,4 +22,4 @@ def row_hash(seed: int, *keys: Column | str) -> Column:
 
 def uniform(seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) from the seed and key columns."""
-    return F.bitwise_and(row_hash(seed, *keys), F.lit(_MASK53)).cast("double") / float(1 << 53)
+    return row_hash(seed, *keys).bitwiseAND(F.lit(_MASK53)).cast("double") / float(1 << 53)
