@@ -25,15 +25,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 LEAF_TARGET = 4096
 SAMPLE_MAX = 200_000
 QUERY_CHUNK = 1024
+# Upper bound on query x reference x dimension values held at once per task.
+CHUNK_CELLS = 4_000_000
 
 CANDIDATE = StructType([
     StructField("qid", LongType()), StructField("nid", LongType()), StructField("d", DoubleType()),
     StructField("nclass", StringType()), StructField("n", LongType()),
+    StructField("nx", ArrayType(DoubleType())),
 ])
 
 
@@ -45,6 +48,30 @@ def to_sites(points: DataFrame, features: list[str], group_col: str = "class") -
 
 # ---- k-d tree ---------------------------------------------------------------------------------
 
+def _balanced_split(rows: np.ndarray) -> tuple[int, float]:
+    """Dimension and threshold (left: x <= v) that split the rows most evenly.
+
+    The median alone fails when many rows share the median value; the value
+    just below it is tried too, and dimensions are tried by decreasing spread.
+    """
+    spread = rows.max(axis=0) - rows.min(axis=0)
+    best = (1.0, 0, float(rows[0, 0]))
+    for d in np.argsort(-spread):
+        if spread[d] <= 0:
+            break
+        col = np.sort(rows[:, d])
+        med = col[(len(col) - 1) // 2]
+        below = col[col < med]
+        for v in ([med, below[-1]] if len(below) else [med]):
+            left = np.searchsorted(col, v, side="right")
+            score = abs(left / len(col) - 0.5)
+            if left < len(col) and score < best[0]:
+                best = (score, int(d), float(v))
+        if best[0] <= 0.1:
+            break
+    return best[1], best[2]
+
+
 def build_tree(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Split dimension and value per internal node of a complete tree (heap order)."""
     n_nodes = (1 << depth) - 1
@@ -54,14 +81,12 @@ def build_tree(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     def split(node, rows):
         if node >= n_nodes:
             return
-        if len(rows) == 0:
-            dims[node], vals[node] = 0, 0.0
+        if len(rows) < 2:
+            dims[node], vals[node] = 0, (float(rows[0, 0]) if len(rows) else 0.0)
             split(2 * node + 1, rows)
-            split(2 * node + 2, rows)
+            split(2 * node + 2, rows[:0])
             return
-        spread = rows.max(axis=0) - rows.min(axis=0)
-        d = int(np.argmax(spread))
-        v = float(np.median(rows[:, d]))
+        d, v = _balanced_split(rows)
         dims[node], vals[node] = d, v
         split(2 * node + 1, rows[rows[:, d] <= v])
         split(2 * node + 2, rows[rows[:, d] > v])
@@ -197,8 +222,9 @@ def knn_join(queries: DataFrame, refs: DataFrame, features: list[str], k: int, s
         rmult = rpdf["mult"].to_numpy(np.int64)
         rg = rpdf[group_col].to_numpy(object)
         radii = np.empty(len(qpdf))
-        for s in range(0, len(qpdf), QUERY_CHUNK):
-            part = qpdf.iloc[s:s + QUERY_CHUNK]
+        step = max(1, min(QUERY_CHUNK, CHUNK_CELLS // max(1, len(rpdf) * d_)))
+        for s in range(0, len(qpdf), step):
+            part = qpdf.iloc[s:s + step]
             d = distances(_feature_matrix(part, features), rx)
             c = counts_for(part["qid"].to_numpy(np.int64), rids, rmult)
             c = np.where(mask_group(part[group_col].to_numpy(object), rg), c, 0)
@@ -243,14 +269,15 @@ def knn_join(queries: DataFrame, refs: DataFrame, features: list[str], k: int, s
     def round_two(qpdf, rpdf):
         if qpdf.empty or rpdf.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=t) for f, t in zip(
-                CANDIDATE.fields, ["int64", "int64", "float64", "object", "int64"])})
+                CANDIDATE.fields, ["int64", "int64", "float64", "object", "int64", "object"])})
         rx = _feature_matrix(rpdf, features)
         rids = rpdf["site_id"].to_numpy(np.int64)
         rmult = rpdf["mult"].to_numpy(np.int64)
         rg = rpdf[group_col].to_numpy(object)
         frames = []
-        for s in range(0, len(qpdf), QUERY_CHUNK):
-            part = qpdf.iloc[s:s + QUERY_CHUNK]
+        step = max(1, min(QUERY_CHUNK, CHUNK_CELLS // max(1, len(rpdf) * d_)))
+        for s in range(0, len(qpdf), step):
+            part = qpdf.iloc[s:s + step]
             qids = part["qid"].to_numpy(np.int64)
             d = distances(_feature_matrix(part, features), rx)
             c = counts_for(qids, rids, rmult)
@@ -258,7 +285,7 @@ def knn_join(queries: DataFrame, refs: DataFrame, features: list[str], k: int, s
             keep &= mask_group(part[group_col].to_numpy(object), rg)
             qi, ri = np.nonzero(keep)
             frames.append(pd.DataFrame({"qid": qids[qi], "nid": rids[ri], "d": d[qi, ri],
-                                        "nclass": rg[ri], "n": c[qi, ri]}))
+                                        "nclass": rg[ri], "n": c[qi, ri], "nx": list(rx[ri])}))
         return pd.concat(frames, ignore_index=True)
 
     return (probes.groupBy("leaf").cogroup(refs_l.groupBy("leaf"))
@@ -269,14 +296,14 @@ def neighbour_lists(candidates: DataFrame) -> DataFrame:
     """(qid, nbrs) with nbrs sorted by (distance, neighbour site id)."""
     return candidates.groupBy("qid").agg(F.array_sort(F.collect_list(
         F.struct(F.col("d").alias("d"), F.col("nid").alias("nid"), F.col("nclass").alias("c"),
-                 F.col("n").alias("n")))).alias("nbrs"))
+                 F.col("n").alias("n"), F.col("nx").alias("x")))).alias("nbrs"))
 
 
 def first_k(nbrs, k: int):
     """The first k neighbour points of a sorted site list, one entry per point."""
     # a site stands for n identical points; at most k of them can be among the first k
     expanded = F.flatten(F.transform(nbrs, lambda s: F.array_repeat(
-        F.struct(s["d"].alias("d"), s["c"].alias("c"), s["nid"].alias("nid")),
+        F.struct(s["d"].alias("d"), s["c"].alias("c"), s["nid"].alias("nid"), s["x"].alias("x")),
         F.least(s["n"], F.lit(k)).cast("int"))))
     return F.slice(expanded, 1, k)
 
