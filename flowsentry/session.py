@@ -39,11 +39,20 @@ def build_session(master: str = "local[*]", app_name: str = "flowsentry",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if it is missing."""
+    """The shared checkpoint folder of the session, set up if it is missing.
+
+    The configured ``spark.checkpoint.dir`` is preferred over the per-context
+    subfolder Spark creates in it, so that outputs meant to outlive one
+    session (model bundles, stream checkpoints) are found again.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
+        return base.rstrip("/")
     base = spark.sparkContext.getCheckpointDir()
     if base:
         return base.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -68,6 +77,12 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return (out_dir.rstrip("/") if out_dir else output_root(spark) + "/" + job)
 
 
+def data_tag(data_dir: str) -> str:
+    """A short stable tag of an input folder, to keep outputs of different inputs apart."""
+    import hashlib
+    return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def fresh_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A new, unused folder for one run of a job (runs never overwrite each other)."""
     return f"{output_dir(spark, job, out_dir)}/run-{uuid.uuid4().hex[:12]}"
