@@ -91,9 +91,22 @@ def is_ip(c) -> Column:
 
 
 def is_public(c) -> Column:
-    """Globally routable: IPv4 outside the special blocks; IPv6 by the IANA registry."""
+    """Globally routable: IPv4 outside the special blocks; IPv6 by the IANA registry.
+
+    Prefer :func:`with_public` on DataFrames: it parses the address once.
+    """
     c = _col(c)
     n = ipv4_to_long(c)
     v4 = n.isNotNull() & ~_ipv4_special(n)
     v6 = F.when(c.contains(":"), _ipv6_global(c)).otherwise(F.lit(False))
     return F.when(n.isNotNull(), v4).otherwise(v6)
+
+
+def with_public(df, addr_col: str, out_col: str = "is_public"):
+    """Add ``out_col``; the IPv4 integer is computed once in its own column so the
+    range tests below reference it instead of repeating the parse."""
+    c = F.col(addr_col)
+    step = df.withColumn("_ip4", ipv4_to_long(c))
+    n = F.col("_ip4")
+    v6 = F.when(c.contains(":"), _ipv6_global(c)).otherwise(F.lit(False))
+    return step.withColumn(out_col, F.when(n.isNotNull(), ~_ipv4_special(n)).otherwise(v6)).drop("_ip4")

@@ -46,7 +46,7 @@ def is_public_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each observed address is globally routable."""
     addrs = (_t(spark, data_dir, "port_observations").select(F.col("target").alias("address"))
              .union(_t(spark, data_dir, "ping_replies").select(F.col("host").alias("address"))).distinct())
-    return addrs.select("address", net.is_public("address").alias("is_public"))
+    return net.with_public(addrs, "address")
 
 
 def host_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +142,10 @@ def run_recon_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def reputation_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reputation display fields of every public scan target ('N/A' when unknown)."""
     ranges = recon.plan_ranges(_t(spark, data_dir, "scan_requests"), _t(spark, data_dir, "host_lookups"))
-    targets = ranges.select("target").distinct()
-    public = targets.filter(net.is_public("target"))
+    # materialise the distinct targets: otherwise the address test is pushed below the
+    # distinct into the resolution expressions and repeated for every use of the target
+    targets = ranges.select("target").distinct().checkpoint(eager=True)
+    public = net.with_public(targets, "target", "_public").filter("_public").drop("_public")
     latest = recon.latest_reputation(_t(spark, data_dir, "ip_reputation"))
     joined = public.join(latest, public["target"] == latest["ip_address"], "left")
     return joined.select("target", *recon.reputation_text(latest))
