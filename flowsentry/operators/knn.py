@@ -285,7 +285,8 @@ def knn_join(queries: DataFrame, refs: DataFrame, features: list[str], k: int, s
             keep &= mask_group(part[group_col].to_numpy(object), rg)
             qi, ri = np.nonzero(keep)
             frames.append(pd.DataFrame({"qid": qids[qi], "nid": rids[ri], "d": d[qi, ri],
-                                        "nclass": rg[ri], "n": c[qi, ri], "nx": list(rx[ri])}))
+                                        "nclass": rg[ri], "n": c[qi, ri],
+                                        "nx": pd.Series([v.tolist() for v in rx[ri]], dtype=object)}))
         return pd.concat(frames, ignore_index=True)
 
     return (probes.groupBy("leaf").cogroup(refs_l.groupBy("leaf"))

@@ -66,3 +66,18 @@ def test_knn_join_tiny_and_duplicates(spark, monkeypatch):
         knn.knn_join(queries, sites, ["x", "y"], 3, same_group=True)).collect()}
     assert 6 not in same  # the only 'c' point has no same-class neighbour
     assert sorted(n.c for n in same[2]) == ["b"]
+
+
+def test_approx_nearest_neighbours_accuracy(spark, sf001, monkeypatch):
+    monkeypatch.setattr(knn, "LEAF_TARGET", 256)
+    exact = q.nearest_neighbours(spark, sf001).toPandas()
+    approx = q.approx_nearest_neighbours(spark, sf001).toPandas()
+    assert len(approx) == len(exact)
+    key = ["flow_id", "ts"]
+    e = exact.groupby(key)["distance"].apply(lambda s: tuple(np.round(np.sort(s.to_numpy()), 9)))
+    a = approx.groupby(key)["distance"].apply(lambda s: tuple(np.round(np.sort(s.to_numpy()), 9)))
+    same = (e == a.reindex(e.index)).mean()
+    assert same >= 0.9
+    # approximate distances never undercut the exact ones, rank by rank
+    for k in e.index[:200]:
+        assert all(x >= y - 1e-9 for x, y in zip(a[k], e[k]))
