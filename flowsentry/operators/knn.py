@@ -27,7 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-LEAF_TARGET = 4096
+# Sites per leaf (measured best between 256 and 1,024 for 8 dimensions) and a cap on
+# the tree depth, which bounds the leaf boxes kept on the driver to 2^16 rows.
+LEAF_TARGET = 512
+MAX_TREE_DEPTH = 16
 SAMPLE_MAX = 200_000
 QUERY_CHUNK = 1024
 # Upper bound on query x reference x dimension values held at once per task.
@@ -142,6 +145,7 @@ def knn_join(queries: DataFrame, refs: DataFrame, features: list[str], k: int, s
     spark = refs.sparkSession
     n_refs = refs.count()
     depth = max(0, math.ceil(math.log2(max(n_refs, 1) / LEAF_TARGET))) if n_refs > LEAF_TARGET else 0
+    depth = min(depth, MAX_TREE_DEPTH)
     frac = min(1.0, SAMPLE_MAX / max(n_refs, 1))
     sample = np.array(refs.sample(fraction=frac, seed=17).select(*features).collect(), dtype=np.float64)
     if sample.size == 0:

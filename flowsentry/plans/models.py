@@ -20,6 +20,7 @@ from ..operators.evaluate import accuracy_and_f1, confusion_counts, rank_auc
 from ..sources.tables import ROW_KEY, ROW_RANDOM, model_features, read_with_row_key
 from .features import robust_scale_params
 from .profiling import validated_features
+from ..session import fresh_run_dir
 from .sampling import fold_rows, split_rows
 
 log = logging.getLogger(__name__)
@@ -163,7 +164,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str, folds: int = 5,
     table = keyed.select(ROW_KEY, ROW_RANDOM, *[finite_or(c, 0.0).alias(c) for c in feats],
                          training_class_of("label").alias("class"))
     table = fold_rows(table, folds).checkpoint(eager=True)
-    results = []
+    run = fresh_run_dir(spark, "cross_validate_models")
     for f in range(folds):
         train = table.filter(F.col("fold") != f)
         test = table.filter(F.col("fold") == f)
@@ -171,10 +172,10 @@ def cross_validate_models(spark: SparkSession, data_dir: str, folds: int = 5,
         model = models.fit("random_forest", train, feats, classes, None)
         scored = models.predict(model, "random_forest", test, classes).select(
             F.lit(f).alias("fold"), F.col("class").alias("actual"), "predicted")
-        results.append(accuracy_and_f1(confusion_counts(scored, ["fold"]), ["fold"]))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+        # each fold's scores are written before the next model is fitted, so no job
+        # ever carries all five forests
+        accuracy_and_f1(confusion_counts(scored, ["fold"]), ["fold"]).drop("fold").write.parquet(f"{run}/fold={f}")
+    out = spark.read.parquet(run)
     return out.select(F.col("fold").cast("int"), "rows", "accuracy", "weighted_f1")
 
 

@@ -18,7 +18,7 @@ OUTPUT_CONF = "spark.flowsentry.outputDir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "flowsentry",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the library expects."""
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "flowsentry",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
