@@ -91,3 +91,22 @@ SELECT score_id, CAST(rank AS INTEGER) AS rank, c AS class, p AS probability, le
        repeat('█', CAST(floor(p * 20) AS INTEGER)) AS bar
 FROM r WHERE rank <= 5
 """
+
+METRICS_TABLE_SQL = f"""
+WITH e AS ({EVALUATE_MODEL_RUNS_SQL})
+SELECT run_id, split, model,
+       coalesce(printf('%.2f%%', accuracy * 100), 'N/A') AS accuracy_text,
+       coalesce(printf('%.2f%%', weighted_f1 * 100), 'N/A') AS f1_text,
+       coalesce(printf('%.2f%%', auc * 100), 'N/A') AS auc_text
+FROM e
+"""
+
+VALIDATE_MODEL_CONFIGS_SQL = """
+WITH cols AS (SELECT list(column_name) AS names FROM (DESCRIBE flow_records)),
+c AS (SELECT m.*, list_filter(features, lambda f: NOT list_contains(cols.names, f)) AS missing FROM model_config m, cols)
+SELECT version, coalesce(best_model, 'random_forest') AS best_model, CAST(len(features) AS INTEGER) AS n_features,
+       CAST(len(classes) AS INTEGER) AS n_classes, missing AS missing_features,
+       list_sort(list_distinct(classes)) = classes AS classes_sorted,
+       CASE WHEN len(missing) > 0 THEN 'missing_features' WHEN len(features) = 0 THEN 'empty_features' ELSE 'ok' END AS status
+FROM c
+"""

@@ -177,3 +177,39 @@ ROBUST_SCALE_SQL = (
     + " FROM z) SELECT flow_id, ts, "
     + ", ".join(f"({c} - m_{c}) / CASE WHEN r_{c} = 0 THEN 1 ELSE r_{c} END AS {c}" for c in FEATURES)
     + ", label FROM z, q")
+
+_TRAINING_CLASS = f"coalesce({STRIPPED_LABEL}, 'nan')"
+
+CLASS_WEIGHTS_SQL = f"""
+WITH g AS (SELECT {_TRAINING_CLASS} AS class, count(*) AS n FROM flow_records GROUP BY 1)
+SELECT class, CAST(n AS BIGINT) AS n_class, (sum(n) OVER ()) / ((count(*) OVER ()) * n) AS weight FROM g
+"""
+
+BALANCE_REPORT_SQL = f"""
+WITH g AS (SELECT {_TRAINING_CLASS} AS class, count(*) AS n FROM flow_records GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY n DESC, class) AS rk FROM g),
+k AS (SELECT class, n, CASE WHEN rk = 1 THEN coalesce((SELECT n FROM r WHERE rk = 2), n) ELSE n END AS keep FROM r)
+SELECT class, CAST(n AS BIGINT) AS before, CAST(keep AS BIGINT) AS after,
+       n * 100.0 / sum(n) OVER () AS before_percent, keep * 100.0 / sum(keep) OVER () AS after_percent
+FROM k
+"""
+
+SPLIT_INFO_SQL = """
+WITH n AS (SELECT count(*) AS n FROM flow_records),
+t AS (SELECT * FROM (VALUES (0.10, '90% / 5% / 5%'), (0.15, '85% / 8% / 8%'), (0.20, '80% / 10% / 10%'),
+        (0.25, '75% / 12% / 12%'), (0.30, '70% / 15% / 15%'), (0.35, '65% / 18% / 18%'),
+        (0.40, '60% / 20% / 20%'), (0.45, '55% / 22% / 22%'), (0.50, '50% / 25% / 25%')) v(t, txt)),
+h AS (SELECT t, txt, n, CAST(ceil(CAST(t AS DECIMAL(3, 2)) * n) AS BIGINT) AS held FROM t, n)
+SELECT CAST(t AS DOUBLE) AS test_size, n - held AS train_size, held - CAST(ceil(held / 2) AS BIGINT) AS validation_size,
+       CAST(ceil(held / 2) AS BIGINT) AS test_rows, txt AS split_ratio FROM h
+"""
+
+_ALL_COLUMNS = ["flow_id", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "ts", "sensor"] + FEATURES + ["label"]
+_DOUBLE_COLUMNS = {"totlen_fwd_bytes", "totlen_bwd_bytes", "fwd_pkt_len_max", "fwd_pkt_len_mean", "bwd_pkt_len_max",
+                   "bwd_pkt_len_mean", "bwd_pkt_len_std", "bwd_seg_size_avg", "subflow_bwd_bytes", "pkt_len_mean",
+                   "pkt_len_std", "flow_bytes_per_s", "flow_pkts_per_s", "bwd_avg_bulk_rate"}
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS ordinal, '{c}' AS column_name, CAST(count(DISTINCT {c}) "
+    + (f"FILTER (WHERE NOT isnan({c})) " if c in _DOUBLE_COLUMNS else "")
+    + "AS BIGINT) AS distinct_count FROM flow_records" for i, c in enumerate(_ALL_COLUMNS))

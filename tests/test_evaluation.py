@@ -19,6 +19,8 @@ def dirs(request, data_root, duck_factory):
     ("evaluate_model_runs", s.EVALUATE_MODEL_RUNS_SQL),
     ("flow_verdicts", s.FLOW_VERDICTS_SQL),
     ("top_probabilities", s.TOP_PROBABILITIES_SQL),
+    ("metrics_table", s.METRICS_TABLE_SQL),
+    ("validate_model_configs", s.VALIDATE_MODEL_CONFIGS_SQL),
 ])
 def test_matches_sql(spark, dirs, name, sql):
     d, con = dirs

@@ -2,6 +2,7 @@ import pytest
 
 from flowsentry.plans import profiling as q
 from flowsentry.plans import profiling_sql as s
+from flowsentry.plans import sampling
 
 from .compare import assert_same
 
@@ -26,6 +27,7 @@ def dirs(request, data_root, duck_factory):
     ("impute_mode", s.IMPUTE_MODE_SQL),
     ("preview_flows", s.PREVIEW_FLOWS_SQL),
     ("select_features", s.SELECT_FEATURES_SQL),
+    ("distinct_counts", s.DISTINCT_COUNTS_SQL),
 ])
 def test_matches_sql(spark, dirs, name, sql):
     d, con = dirs
@@ -113,3 +115,13 @@ def test_prepare_training_table(spark, sf001):
     assert {r.target_class: r.label_index for r in rows} == {c: i for i, c in enumerate(classes)}
     assert out.count() == spark.read.parquet(f"{sf001}/flow_records.parquet").count()
     assert dict(out.dtypes)["flow_duration"] == "double"
+
+
+@pytest.mark.parametrize("name, sql", [
+    ("class_weights", s.CLASS_WEIGHTS_SQL),
+    ("balance_report", s.BALANCE_REPORT_SQL),
+    ("split_info", s.SPLIT_INFO_SQL),
+])
+def test_sampling_reports_match_sql(spark, dirs, name, sql):
+    d, con = dirs
+    assert_same(getattr(sampling, name)(spark, d), con, sql)
