@@ -213,3 +213,30 @@ DISTINCT_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT {i + 1} AS ordinal, '{c}' AS column_name, CAST(count(DISTINCT {c}) "
     + (f"FILTER (WHERE NOT isnan({c})) " if c in _DOUBLE_COLUMNS else "")
     + "AS BIGINT) AS distinct_count FROM flow_records" for i, c in enumerate(_ALL_COLUMNS))
+
+DATASET_STATS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_rows, 31 AS total_columns, 25 AS numeric_columns, 4 + 1 AS categorical_columns
+FROM flow_records
+"""
+
+_CANDIDATES = [c for c in _ALL_COLUMNS if c not in ("ts", "label")]
+_TEXT = {"flow_id", "src_ip", "dst_ip", "sensor"}
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+FEATURE_CATALOG_SQL = " UNION ALL ".join(
+    (f"SELECT * FROM (SELECT {i + 1} AS ordinal, '{c}' AS name, 'categorical' AS kind, v AS value, "
+     f"CAST(dense_rank() OVER (ORDER BY v) - 1 AS INTEGER) AS value_index FROM "
+     f"(SELECT DISTINCT {_strip_sql(c)} AS v FROM flow_records WHERE {c} IS NOT NULL))")
+    if c in _TEXT else
+    f"SELECT {i + 1} AS ordinal, '{c}' AS name, 'numeric' AS kind, NULL AS value, NULL AS value_index"
+    for i, c in enumerate(_CANDIDATES))
+
+PREPARE_TRAINING_TABLE_SQL = (
+    f"WITH t AS (SELECT flow_id, ts, {_ZERO}, {_TRAINING_CLASS} AS target_class FROM flow_records), "
+    "d AS (SELECT target_class, CAST(row_number() OVER (ORDER BY target_class) - 1 AS INTEGER) AS label_index "
+    "FROM (SELECT DISTINCT target_class FROM t)) "
+    "SELECT t.*, d.label_index FROM t JOIN d USING (target_class)")

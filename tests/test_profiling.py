@@ -28,6 +28,8 @@ def dirs(request, data_root, duck_factory):
     ("preview_flows", s.PREVIEW_FLOWS_SQL),
     ("select_features", s.SELECT_FEATURES_SQL),
     ("distinct_counts", s.DISTINCT_COUNTS_SQL),
+    ("dataset_stats", s.DATASET_STATS_SQL),
+    ("feature_catalog", s.FEATURE_CATALOG_SQL),
 ])
 def test_matches_sql(spark, dirs, name, sql):
     d, con = dirs
@@ -125,3 +127,11 @@ def test_prepare_training_table(spark, sf001):
 def test_sampling_reports_match_sql(spark, dirs, name, sql):
     d, con = dirs
     assert_same(getattr(sampling, name)(spark, d), con, sql)
+
+
+def test_prepare_training_table_matches_sql(spark, dirs):
+    d, con = dirs
+    df = q.prepare_training_table(spark, d)
+    cols = df.columns
+    sql = "SELECT " + ", ".join(cols) + " FROM (" + s.PREPARE_TRAINING_TABLE_SQL + ")"
+    assert_same(df, con, sql)
