@@ -59,7 +59,7 @@ def _learner(name: str, n_train: int, weight_col: str | None):
         return DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=SEED,
                                       **({"weightCol": weight_col} if weight_col else {}))
     if name == "linear_svm":
-        return OneVsRest(classifier=LinearSVC(maxIter=1000, regParam=reg, standardization=False), parallelism=4)
+        return OneVsRest(classifier=LinearSVC(maxIter=1000, regParam=reg, standardization=False), parallelism=8)
     if name == "naive_bayes":
         return NaiveBayes(modelType="gaussian")
     if name == "gradient_boosting":
