@@ -120,8 +120,9 @@ def fit_adaboost(train: DataFrame, feats: list[str], classes: list[str], rounds:
     for m in range(rounds):
         stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", seed=SEED).fit(data)
         scored = stump.transform(data).withColumn("miss", (F.col("prediction") != F.col("label")).cast("double"))
-        err_row = scored.agg((F.sum(F.col("w") * F.col("miss")) / F.sum("w")).alias("e")).collect()[0]
-        err = float(err_row["e"] or 0.0)
+        sums = scored.agg(F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("miss")).alias("swm")).collect()[0]
+        sw, swm = float(sums["sw"] or 0.0), float(sums["swm"] or 0.0)
+        err = swm / sw if sw > 0 else 0.0
         if err <= 0:
             stumps.append((stump, 1.0))
             break
@@ -131,9 +132,10 @@ def fit_adaboost(train: DataFrame, feats: list[str], classes: list[str], rounds:
             break
         alpha = math.log((1.0 - err) / err) + math.log(k - 1.0)
         stumps.append((stump, alpha))
-        data = scored.select("features", "label", (F.col("w") * F.exp(F.lit(alpha) * F.col("miss"))).alias("w"))
-        norm = data.agg(F.sum("w")).collect()[0][0]
-        data = data.withColumn("w", F.col("w") / F.lit(norm))
+        # the new total follows from the same sums, so no second pass is needed to normalise
+        total_new = (sw - swm) + swm * math.exp(alpha)
+        data = scored.select("features", "label",
+                             (F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(total_new)).alias("w"))
         if (m + 1) % checkpoint_every == 0:
             data = data.checkpoint(eager=True)
     return stumps
