@@ -18,7 +18,7 @@ from ..sources.tables import read_table
 from . import blocks as B
 from . import seeds
 from .anchors import find_anchors, windows_around
-from .hashing import CODES
+from .hashing import CODES, SLICE, Spans
 
 SPAN_BYTES = 50
 GRAM_BYTES = 20
@@ -33,6 +33,10 @@ def suffix_array(data: np.ndarray, start: np.ndarray, end: np.ndarray, least: in
     """
     if not len(start):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    kept = _repeated(data, start, least)
+    if not len(kept):
+        return kept, kept
+    start, end = start[kept], end[kept]
     longest = int((end - start).max())
     eights = np.lib.stride_tricks.sliding_window_view(
         np.concatenate((data, np.zeros(longest + 8, dtype=np.uint8))), 8)
@@ -54,7 +58,16 @@ def suffix_array(data: np.ndarray, start: np.ndarray, end: np.ndarray, least: in
     shared = np.concatenate(([0], np.minimum(shared, np.minimum(size[1:], size[:-1]))))
     close = shared >= least
     keep = close | np.append(close[1:], False)
-    return order[keep], np.where(close, shared, 0)[keep]
+    return kept[order[keep]], np.where(close, shared, 0)[keep]
+
+
+def _repeated(data: np.ndarray, start: np.ndarray, least: int) -> np.ndarray:
+    """Suffixes whose first ``least`` bytes are not unique, so that only these have to be sorted."""
+    hashes = np.concatenate([Spans(CODES[data[at:at + SLICE + least - 1]]).windows(least)
+                             for at in range(0, len(data), SLICE)])[start]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    return np.sort(order[np.append(same, False) | np.concatenate(([False], same))])
 
 
 def maximal_repeats(shared: np.ndarray, before: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
