@@ -35,11 +35,12 @@ def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> i
     return 1 + total // block_bytes
 
 
-def into_blocks(docs: DataFrame, key: str, text: str, blocks: int) -> DataFrame:
-    """(block, id, text): null texts become empty."""
+def into_blocks(docs: DataFrame, key: str, text: str, blocks: int, carry: list[str] | None = None) -> DataFrame:
+    """(block, id, text, carried columns as carry_0, carry_1...): null texts become empty."""
     body = F.coalesce(F.col(text), F.lit(""))
     return docs.select(F.pmod(F.xxhash64(F.col(key), body), F.lit(blocks)).cast("int").alias("block"),
-                       F.col(key).cast("long").alias("id"), body.alias("text"))
+                       F.col(key).cast("long").alias("id"), body.alias("text"),
+                       *[F.col(f"`{c}`").alias(f"carry_{i}") for i, c in enumerate(carry or [])])
 
 
 class Texts(NamedTuple):
@@ -52,7 +53,6 @@ class Texts(NamedTuple):
 
 
 def texts_of(table: pa.Table) -> Texts:
-    table = table.select(["id", "text"])
     table = table.take(pc.sort_indices(table, [("id", "ascending"), ("text", "ascending")])).combine_chunks()
     order = pc.fill_null(table["id"], int(NO_ID)).to_numpy()
     data, bounds = flat(table["text"])

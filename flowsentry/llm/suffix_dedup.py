@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..sources.tables import read_table
 from . import blocks as B
@@ -109,7 +110,8 @@ def _cut_out(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = SPAN_BYTES,
-                   gram: int = GRAM_BYTES, blocks: int | None = None) -> tuple[DataFrame, DataFrame]:
+                   gram: int = GRAM_BYTES, blocks: int | None = None,
+                   carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The blocks of ``docs``, and per block the byte spans that a smaller key's document has too.
 
     Every string of ``span`` bytes that also starts in a document with a
@@ -117,7 +119,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
     largest; rows of equal key don't count as earlier than one another.
     """
     blocks = blocks or B.block_count(docs, text)
-    placed = B.into_blocks(docs, key, text, blocks)
+    placed = B.into_blocks(docs, key, text, blocks, carry)
 
     def ask(table: pa.Table) -> pa.Table:
         texts = B.texts_of(table)
@@ -178,15 +180,17 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = SPAN_BYTES,
-                   gram: int = GRAM_BYTES, blocks: int | None = None) -> DataFrame:
+                   gram: int = GRAM_BYTES, blocks: int | None = None, carry: list[str] | None = None) -> DataFrame:
     """Each document without the bytes that an earlier document has in strings of ``span`` bytes.
 
     Returns one row per input row: ``key``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept`` (binary: a cut may fall inside a
-    character).
+    character), and after them the columns named in ``carry``.
     """
-    placed, spans = repeated_spans(docs, key, text, span, gram, blocks)
-    schema = f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary"
+    carry = carry or []
+    placed, spans = repeated_spans(docs, key, text, span, gram, blocks, carry)
+    own = "`{}` long, n_bytes long, n_removed long, n_spans long, kept binary".format(key)
+    schema = StructType([*StructType.fromDDL(own).fields, *docs.select(*[f"`{c}`" for c in carry]).schema.fields])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         texts = B.texts_of(left)
@@ -201,8 +205,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
                 pieces.append(body[at:edges[i] + place])
                 at = edges[i] + place + length
             kept.append(b"".join([*pieces, body[at:edges[i + 1]]]))
-        return pa.table({key: texts.table["id"], "n_bytes": np.diff(edges), "n_removed": removed,
-                         "n_spans": np.diff(first).astype(np.int64), "kept": pa.array(kept, pa.binary())})
+        columns = [texts.table["id"], np.diff(edges), removed, np.diff(first).astype(np.int64),
+                   pa.array(kept, pa.binary()), *(texts.table[f"carry_{i}"] for i in range(len(carry)))]
+        return pa.Table.from_arrays([pa.chunked_array([c]) if isinstance(c, pa.Array) else
+                                     c if isinstance(c, pa.ChunkedArray) else pa.chunked_array([pa.array(c)])
+                                     for c in columns], schema.names)
 
     return placed.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(cut, schema)
 
