@@ -30,8 +30,9 @@ from .shingles import shingle_sets
 SIMILARITY = 0.8
 RECALL = 0.9999
 COORDINATES = 64
-SMALL_BUCKET = 256
-DEEPEST = 24
+SMALL_BUCKET = 512
+# Sets that are still together after so many splits are all but equal, and more splits would not part them.
+DEEPEST = 5
 # Shingles whose sets are compared in one task at a time; larger groups are cut into pairs of pieces.
 GROUP_SHINGLES = 1_000_000
 _EXPECTED_DEPTH = 2

@@ -57,11 +57,11 @@ def best_fit(lengths: Iterable[int], capacity: int, most_open: int) -> Iterator[
             space, sequence, opened = capacity, opened, opened + 1
         yield sequence, capacity - space
         if space > length:
-            if count == most_open:
-                take((spaces & -spaces).bit_length() - 1)
             open_by_space[space - length].append(sequence)
             spaces |= 1 << (space - length)
             count += 1
+            if count > most_open:
+                take((spaces & -spaces).bit_length() - 1)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
