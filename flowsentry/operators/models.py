@@ -25,8 +25,18 @@ log = logging.getLogger(__name__)
 
 # Learners that see robust-scaled features.
 SCALED = {"logistic_regression", "linear_svm", "knn_classifier", "naive_bayes"}
-MODEL_IDS = ["logistic_regression", "random_forest", "linear_svm", "knn_classifier", "decision_tree",
-             "naive_bayes", "gradient_boosting", "adaboost", "extra_trees"]
+# Classifiers that can be trained: id, display name, learner, trained by default.
+CATALOG = [
+    ("random_forest", "Random Forest", "random_forest", True),
+    ("logistic_regression", "Logistic Regression", "logistic_regression", True),
+    ("decision_tree", "Decision Tree", "decision_tree", False),
+    ("knn", "K-Nearest Neighbors", "knn_classifier", False),
+    ("naive_bayes", "Naive Bayes", "naive_bayes", False),
+    ("svm", "Support Vector Machine", "linear_svm", False),
+    ("gradient_boosting", "Gradient Boosting", "gradient_boosting", False),
+    ("adaboost", "AdaBoost", "adaboost", False),
+    ("extra_trees", "Extra Trees", "extra_trees", False),
+]
 SEED = 42
 MAX_DEPTH = 30
 
@@ -69,13 +79,17 @@ def _learner(name: str, n_train: int, weight_col: str | None):
 
 def fit(name: str, train: DataFrame, feats: list[str], classes: list[str], scale: dict | None,
         weight_col: str | None = None) -> PipelineModel:
-    """Fit one learner on training rows (features, class[, weight])."""
+    """Fit one learner on training rows (features, class[, weight]).
+
+    The class index is no stage of the saved pipeline, so rows without a class
+    can be scored and a prediction has one probability per training class.
+    """
+    names = F.array(*[F.lit(c) for c in classes])
+    train = train.withColumn("label", (F.array_position(names, F.col("class")) - 1).cast("double"))
     stages = []
     if name in SCALED and scale is not None:
         stages.append(scaling_stage(scale, feats))
     stages.append(VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="error"))
-    stages.append(StringIndexer(inputCol="class", outputCol="label", stringOrderType="alphabetAsc",
-                                handleInvalid="keep"))
     stages.append(_learner(name, train.count() if name in ("logistic_regression", "linear_svm") else 0,
                            weight_col if name in ("logistic_regression", "random_forest", "decision_tree",
                                                   "extra_trees") else None))

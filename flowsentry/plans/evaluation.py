@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import percent_text
+from ..functions.text import percent_text, shorten
 from ..operators import evaluate as ev
 from ..sources.tables import read_table
 
@@ -144,3 +144,43 @@ def validate_model_configs(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.array_sort(F.array_distinct("classes")) == F.col("classes")).alias("classes_sorted"),
     ).withColumn("status", F.when(F.size("missing_features") > 0, "missing_features")
                  .when(F.col("n_features") == 0, "empty_features").otherwise("ok"))
+
+
+def svm_margin_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking AUC of linear support-vector runs by decision value; null for more than two classes."""
+    scores = read_table(spark, data_dir, "svm_scores").filter(F.col("actual").isNotNull())
+    runs = scores.groupBy(*KEYS).agg(F.max(F.size("classes")).alias("n_classes"))
+    two = scores.filter(F.size("classes") == 2).select(
+        *KEYS, (F.col("actual") == F.col("classes")[1]).alias("positive"), F.col("margins")[1].alias("score"))
+    return runs.join(ev.rank_auc(two, KEYS), KEYS, "left").select(*KEYS, "n_classes", "n_pos", "n_neg", "auc")
+
+
+def class_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, precision, recall and F1 of every class seen in a run and split."""
+    counts = ev.confusion_counts(_scores(spark, data_dir), KEYS)
+    side = lambda c: counts.groupBy(*KEYS, F.col(c).alias("class"))
+    right = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0))
+    rows = (side("actual").agg(F.sum("n").alias("support"), right.alias("hits"))
+            .join(side("predicted").agg(F.sum("n").alias("named")), [*KEYS, "class"], "full").na.fill(0))
+    share = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
+    rows = (rows.withColumn("precision", share(F.col("hits"), F.col("named")))
+            .withColumn("recall", share(F.col("hits"), F.col("support"))))
+    both = F.col("precision") + F.col("recall")
+    return rows.select(*KEYS, "class", "support", "precision", "recall",
+                       share(2 * F.col("precision") * F.col("recall"), both).alias("f1"))
+
+
+def confusion_display(spark: SparkSession, data_dir: str, model: str | None = None,
+                      split: str | None = None) -> DataFrame:
+    """Confusion matrices as display rows with shortened labels; of one model or split if named."""
+    cells = confusion_matrix(spark, data_dir)
+    for column, value in (("model", model), ("split", split)):
+        if value is not None:
+            cells = cells.filter(F.col(column) == value)
+            if cells.isEmpty():
+                raise ValueError(f"no scored run with {column} {value!r}")
+    rows = cells.groupBy(*KEYS, "model", "actual").agg(F.array_sort(F.collect_list(F.struct("predicted", "n"))).alias("c"))
+    short = lambda c: shorten(c, 12, 10)
+    return rows.select(*KEYS, F.array_position(F.col("c.predicted"), F.col("actual")).cast("int").alias("row_no"), "model",
+                       short(F.col("actual")).alias("row_label"),
+                       F.transform("c.predicted", short).alias("column_labels"), F.col("c.n").alias("counts"))

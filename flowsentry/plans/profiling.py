@@ -59,6 +59,16 @@ def recommend_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.select("sensor", "num_classes", "total_rows", "ratio", "recommended", "alternatives")
 
 
+def ratio_display_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's ratio of smallest to largest class as short text."""
+    ratio = recommend_balancing(spark, data_dir).filter(F.col("ratio").isNotNull()).select("sensor", "ratio")
+    share = F.col("ratio") * 100
+    tiny = F.concat(F.regexp_replace(F.format_string("%.2e", share), "e-0", "e-"), F.lit(" (1:"),
+                    F.round(1 / F.col("ratio")).cast("bigint").cast("string"), F.lit(")"))
+    return ratio.withColumn("ratio_text", F.when(share >= 1, F.format_string("%.1f%%", share))
+                            .when(share >= 0.01, F.format_string("%.2f%%", share)).otherwise(tiny))
+
+
 def second_highest_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The majority class and the second-largest class size (downsampling target)."""
     flows = _flows(spark, data_dir)

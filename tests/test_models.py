@@ -2,6 +2,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from flowsentry.plans import models as q
 from flowsentry.plans import training
@@ -84,3 +86,15 @@ def test_optional_learners_skip(spark, tiny):
     import importlib.util
     if importlib.util.find_spec("xgboost") is None:
         assert q.extreme_gradient_boosting(spark, tiny).count() == 0
+
+
+def test_one_probability_per_class(spark):
+    # three made-up classes, well apart; ranking by class probability has to be perfect
+    from flowsentry.operators import models
+    from flowsentry.plans.evaluation import _run_auc
+    rows = spark.createDataFrame([(float(10 * (i % 3) + i % 2), "abc"[i % 3]) for i in range(60)], "x double, class string")
+    out = models.fit("decision_tree", rows, ["x"], ["a", "b", "c"], None).transform(rows)
+    scored = out.select(F.lit(1).alias("run_id"), F.lit("test").alias("split"), F.col("class").alias("actual"),
+                        F.array(*map(F.lit, "abc")).alias("classes"), vector_to_array("probability").alias("probabilities"))
+    assert {len(r.probabilities) for r in scored.collect()} == {3}
+    assert [r.auc for r in _run_auc(scored).collect()] == [1.0]
