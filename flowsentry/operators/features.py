@@ -62,53 +62,43 @@ def exact_quantiles(df: DataFrame, features: list[str], probs=(0.25, 0.5, 0.75),
     """(feature, p, value): linear-interpolated quantiles at position p*(n-1), exactly.
 
     A percentile sketch brackets every needed order statistic inside a narrow
-    value band (rank error at most n / accuracy on each side); rows below the
-    band are only counted, and only rows inside the band are sorted, per
-    feature and quantile.  No task ever holds a whole column.
+    value band (rank error at most n / accuracy on each side).  One pass counts
+    the rows below each band and finds the values next to it; another counts
+    the rows of each distinct value inside.  Only those counts are sorted, so a
+    value that fills a column is one row, and no task ever holds a column.
+    Columns must not hold nulls.
     """
+    spark = df.sparkSession
+    schema = "feature string, p double, value double"
     n = df.count()
     if n == 0:
-        return df.sparkSession.createDataFrame([], "feature string, p double, value double")
+        return spark.createDataFrame([], schema)
     margin = 2.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    band_row = df.agg(*[F.percentile_approx(c, lo_p + hi_p, accuracy).alias(f"b{i}")
-                        for i, c in enumerate(features)]).collect()[0]
-    spark = df.sparkSession
-    rows = []
-    for i, c in enumerate(features):
-        vals = band_row[f"b{i}"]
-        for j, p in enumerate(probs):
-            h = p * (n - 1)
-            r0 = int(math.floor(h))
-            r1 = min(r0 + 1, n - 1)
-            rows.append((c, float(p), float(vals[j]), float(vals[len(probs) + j]), r0, r1, h - r0))
-    bands = spark.createDataFrame(
-        rows, "feature string, p double, lo double, hi double, r0 long, r1 long, frac double")
-    long_vals = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features
-    ])).alias("v")).select("v.feature", "v.x")
-    joined = long_vals.join(F.broadcast(bands), "feature")
-    below = joined.groupBy("feature", "p").agg(
-        F.count(F.when(F.col("x") < F.col("lo"), 1)).alias("below"),
-        F.count(F.when((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")), 1)).alias("inband"))
-    check = below.join(F.broadcast(bands), ["feature", "p"]).collect()
-    bad = [r for r in check if not (r["below"] <= r["r0"] and r["below"] + r["inband"] > r["r1"])]
-    if bad:
-        # the sketch missed its bound: widen those bands to the whole column
-        fixes = {(r["feature"], r["p"]) for r in bad}
-        rows = [(f, p, (-math.inf if (f, p) in fixes else lo), (math.inf if (f, p) in fixes else hi),
-                 r0, r1, fr) for f, p, lo, hi, r0, r1, fr in rows]
-        bands = spark.createDataFrame(
-            rows, "feature string, p double, lo double, hi double, r0 long, r1 long, frac double")
-        joined = long_vals.join(F.broadcast(bands), "feature")
-        below = joined.groupBy("feature", "p").agg(F.count(F.when(F.col("x") < F.col("lo"), 1)).alias("below"))
-    inband = joined.filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-    ranked = inband.join(below.select("feature", "p", "below"), ["feature", "p"]).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("feature", "p").orderBy("x")) - 1 + F.col("below"))
-    picked = ranked.filter((F.col("_r") == F.col("r0")) | (F.col("_r") == F.col("r1")))
-    return picked.groupBy("feature", "p").agg(
-        F.max(F.when(F.col("_r") == F.col("r0"), F.col("x"))).alias("v0"),
-        F.max(F.when(F.col("_r") == F.col("r1"), F.col("x"))).alias("v1"),
-        F.first("frac").alias("frac"),
-    ).select("feature", "p", (F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac")).alias("value"))
+    ends = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    sketch = df.agg(*[F.percentile_approx(F.col(c).cast("double"), ends, accuracy).alias(f"b{i}")
+                      for i, c in enumerate(features)]).collect()[0]
+    bands = [(c, p, sketch[i][j], sketch[i][len(probs) + j]) for i, c in enumerate(features)
+             for j, p in enumerate(probs)]
+    x = [F.col(c).cast("double") for c, _, _, _ in bands]
+    around = df.agg(*[F.struct(F.count(F.when(v < lo, 1)), F.max(F.when(v < lo, v)), F.min(F.when(v > hi, v)))
+                      for v, (_, _, lo, hi) in zip(x, bands)]).collect()[0]
+    inside = F.filter(F.array(*[F.struct(F.lit(i).alias("band"), F.when(v.between(lo, hi), v).alias("x"))
+                                for i, (v, (_, _, lo, hi)) in enumerate(zip(x, bands))]),
+                      lambda b: b["x"].isNotNull())
+    counts = df.select(F.inline(inside)).groupBy("band", "x").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("band").orderBy("x"))
+    ranks = counts.select("band", "x", (upto - F.col("n")).alias("from"), upto.alias("to"))
+    marks = spark.createDataFrame(
+        [(i, c, float(p), *around[i], math.floor(p * (n - 1)), p * (n - 1) % 1.0)
+         for i, (c, p, _, _) in enumerate(bands)],
+        "band int, feature string, p double, below long, prev double, next double, rank long, part double")
+
+    def holds(rank):
+        return F.max(F.when((F.col("from") <= rank - F.col("below")) & (rank - F.col("below") < F.col("to")), F.col("x")))
+
+    found = ranks.join(F.broadcast(marks), "band").groupBy("feature", "p", "below", "prev", "next", "rank", "part").agg(
+        holds(F.col("rank")).alias("v0"), holds(F.col("rank") + 1).alias("v1"))
+    # the band may end between the two values: the other one is next to it
+    v0 = F.when(F.col("rank") < F.col("below"), F.col("prev")).otherwise(F.col("v0"))
+    v1 = F.coalesce("v1", "next", v0)
+    return found.select("feature", "p", (v0 + (v1 - v0) * F.col("part")).alias("value"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
+
+from ..session import shared_root
 
 # Largest row count of a lookup side that may be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
@@ -13,10 +16,12 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it only when it is proven small.
 
-    The lookup side is counted first; above ``row_limit`` rows the join falls
-    back to a shuffled join, so a lookup that grows with the data never ends up
-    copied whole to every executor.
+    The lookup side is computed once, kept in the checkpoint folder and counted
+    there.  Above ``row_limit`` rows, or if it holds lists, whose size a row
+    count doesn't bound, the join is a shuffled one.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= row_limit else small
+    shared_root(small.sparkSession)
+    small = small.checkpoint()
+    lists = any(isinstance(f.dataType, (ArrayType, MapType)) for f in small.schema)
+    side = small if lists or small.count() > row_limit else F.broadcast(small)
     return big.join(side, on, how)

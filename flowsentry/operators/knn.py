@@ -285,8 +285,10 @@ def knn_join(queries: DataFrame, refs: DataFrame, features: list[str], k: int, s
             qids = part["qid"].to_numpy(np.int64)
             d = distances(_feature_matrix(part, features), rx)
             c = counts_for(qids, rids, rmult)
-            keep = (d <= part["r"].to_numpy(np.float64)[:, None]) & (c > 0)
-            keep &= mask_group(part[group_col].to_numpy(object), rg)
+            c = np.where(mask_group(part[group_col].to_numpy(object), rg), c, 0)
+            # beyond the leaf's own k nearest, none can be among the k nearest of all
+            reach = np.minimum(part["r"].to_numpy(np.float64), kth_radius(d, c))
+            keep = (d <= reach[:, None]) & (c > 0)
             qi, ri = np.nonzero(keep)
             frames.append(pd.DataFrame({"qid": qids[qi], "nid": rids[ri], "d": d[qi, ri],
                                         "nclass": rg[ri], "n": c[qi, ri],
@@ -311,5 +313,3 @@ def first_k(nbrs, k: int):
         F.struct(s["d"].alias("d"), s["c"].alias("c"), s["nid"].alias("nid"), s["x"].alias("x")),
         F.least(s["n"], F.lit(k)).cast("int"))))
     return F.slice(expanded, 1, k)
-
-

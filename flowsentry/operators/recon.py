@@ -15,11 +15,13 @@ from ..functions import net
 from ..functions.ports import (DETECTED_TEXT, EMPTY_REPLY_TEXT, HTTP_PORTS, PROBE_FAMILIES, QUIET_TEXT,
                                TCP_SERVICE_NAMES)
 from ..functions.text import collapse_ws, strip_ws
-from .joins import BROADCAST_ROW_LIMIT, join_lookup
+from .joins import join_lookup
 
 # Line breaks recognised when a reply is split into lines.
 LINE_BREAKS = r"\r\n|[\n\r\x{b}\x{c}\x{1c}\x{1d}\x{1e}\x{85}\x{2028}\x{2029}]"
 CVE_PATTERN = r"CVE-\d{4}-\d{4,7}"
+# Addresses of a network that one task lists at a time.
+ADDRESS_BLOCK = 65_536
 # Operating-system guess by the TTL in a ping reply.
 TTL_OS = {
     128: "Windows", 64: "Linux/FreeBSD/OSX/Juniper/HP-UX", 255: "Cisco device", 254: "Solaris/AIX",
@@ -59,8 +61,8 @@ def resolve(requests: DataFrame, lookups: DataFrame) -> DataFrame:
     return joined.select("scan_id", "spec", kind.alias("kind"), address.alias("address"))
 
 
-def expand_networks(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """((scan_id, host) of every network spec, (scan_id, spec, reason) of invalid ones)."""
+def network_ranges(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """((scan_id, first, last) host numbers of every network spec, (scan_id, spec, reason) of invalid ones)."""
     nets = resolved.filter(F.col("kind") == "network")
     parts = F.split("spec", "/")
     addr = net.ipv4_to_long(parts[0])
@@ -68,28 +70,45 @@ def expand_networks(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
     plen = F.when((F.size(parts) == 2) & plen_txt.rlike(r"^[0-9]{1,9}$"), plen_txt.cast("int"))
     valid = addr.isNotNull() & plen.isNotNull() & (plen <= 32)
     tagged = nets.select("scan_id", "spec", F.when(valid, addr).alias("_a"), F.when(valid, plen).alias("_p"))
-    good = tagged.filter(F.col("_a").isNotNull())
     size = F.pow(F.lit(2.0), 32 - F.col("_p")).cast("long")
     netw = F.col("_a") - F.pmod(F.col("_a"), size)
-    lo = F.when(F.col("_p") >= 31, netw).otherwise(netw + 1)
-    hi = F.when(F.col("_p") >= 31, netw + size - 1).otherwise(netw + size - 2)
-    hosts = good.select("scan_id", F.explode(F.sequence(lo, hi)).alias("_n")).select(
-        "scan_id", net.long_to_ipv4("_n").alias("host"))
+    edge = F.when(F.col("_p") >= 31, 0).otherwise(1)
+    good = tagged.filter(F.col("_a").isNotNull()).select(
+        "scan_id", (netw + edge).alias("first"), (netw + size - 1 - edge).alias("last"))
     bad = tagged.filter(F.col("_a").isNull()).select(
         "scan_id", "spec", F.lit("not a valid IPv4 network").alias("reason"))
-    return hosts, bad
+    return good, bad
 
 
-def scan_targets(requests: DataFrame, lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """((scan_id, target) per scan, errors (scan_id, spec, reason))."""
-    resolved = resolve(requests, lookups)
-    hosts, bad_nets = expand_networks(resolved)
-    single = resolved.filter(F.col("kind").isin("address", "name")).select(
-        "scan_id", F.col("address").alias("target"))
+def expand_networks(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """((scan_id, host) of every network spec, (scan_id, spec, reason) of invalid ones).
+
+    A network is cut into blocks of addresses that are spread over the tasks,
+    so that a /0 neither fills one array nor one task.
+    """
+    ranges, bad = network_ranges(resolved)
+    tasks = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = ranges.select("scan_id", "last", F.explode(F.sequence("first", "last", F.lit(ADDRESS_BLOCK))).alias("_b"))
+    hosts = blocks.repartition(tasks, "scan_id", "_b").select("scan_id", F.explode(F.sequence(
+        F.col("_b"), F.least(F.col("last"), F.col("_b") + (ADDRESS_BLOCK - 1)))).alias("_n"))
+    return hosts.select("scan_id", net.long_to_ipv4("_n").alias("host")), bad
+
+
+def target_errors(resolved: DataFrame) -> DataFrame:
+    """(scan_id, spec, reason) of targets that name no host: invalid networks and unresolved names."""
     unresolved = resolved.filter(F.col("kind") == "unresolved").select(
         "scan_id", "spec", F.lit("host name did not resolve").alias("reason"))
-    targets = single.unionByName(hosts.withColumnRenamed("host", "target")).distinct()
-    return targets, bad_nets.unionByName(unresolved)
+    return network_ranges(resolved)[1].unionByName(unresolved)
+
+
+def single_targets(resolved: DataFrame) -> DataFrame:
+    return resolved.filter(F.col("kind").isin("address", "name")).select("scan_id", F.col("address").alias("target"))
+
+
+def scan_targets(requests: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(scan_id, target) of every address that a scan asks for."""
+    resolved = resolve(requests, lookups)
+    return single_targets(resolved).unionByName(expand_networks(resolved)[0].withColumnRenamed("host", "target"))
 
 
 def protocol_list(protocols: Column) -> Column:
@@ -98,13 +117,16 @@ def protocol_list(protocols: Column) -> Column:
             .when(p == "both", F.array(F.lit("tcp"), F.lit("udp"))).otherwise(F.array().cast("array<string>")))
 
 
-def plan_ranges(requests: DataFrame, lookups: DataFrame) -> DataFrame:
-    """(scan_id, target, protocol, port_start, port_end): the plan as port ranges."""
-    targets, _ = scan_targets(requests, lookups)
-    reqs = requests.select("scan_id", "port_start", "port_end",
+def port_ranges(requests: DataFrame) -> DataFrame:
+    """(scan_id, port_start, port_end, protocol) of every scan that asks for ports."""
+    return requests.select("scan_id", "port_start", "port_end",
                            F.explode(protocol_list(F.col("protocols"))).alias("protocol")).filter(
         F.col("port_start") <= F.col("port_end"))
-    return targets.join(reqs, "scan_id")
+
+
+def plan_ranges(requests: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(scan_id, target, protocol, port_start, port_end): the plan as port ranges."""
+    return scan_targets(requests, lookups).join(port_ranges(requests), "scan_id")
 
 
 def scan_plan(requests: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -114,6 +136,35 @@ def scan_plan(requests: DataFrame, lookups: DataFrame) -> DataFrame:
                          F.explode(F.sequence("port_start", "port_end")).alias("port"))
 
 
+def target_counts(requests: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(scan_id, targets_scanned): planned targets of each scan, networks counted by arithmetic."""
+    resolved = resolve(requests, lookups)
+    sizes = network_ranges(resolved)[0].select("scan_id", (F.col("last") - F.col("first") + 1).alias("n")).unionByName(
+        single_targets(resolved).select("scan_id", F.lit(1).cast("long").alias("n")))
+    planned = port_ranges(requests).select("scan_id").distinct()
+    return sizes.join(planned, "scan_id", "left_semi").groupBy("scan_id").agg(F.sum("n").alias("targets_scanned"))
+
+
+def planned_only(obs: DataFrame, requests: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Observations (scan_id, target, protocol, port, ...) that their scan asked for.
+
+    Networks and ports stay ranges: nothing is expanded to match them.
+    """
+    resolved = resolve(requests, lookups)
+    wanted = network_ranges(resolved)[0].select("scan_id", F.lit(None).cast("string").alias("_address"), "first", "last")
+    wanted = wanted.unionByName(single_targets(resolved).select(
+        "scan_id", F.col("target").alias("_address"), F.lit(None).cast("long").alias("first"),
+        F.lit(None).cast("long").alias("last")))
+    plan = wanted.join(port_ranges(requests).withColumnRenamed("protocol", "_protocol"), "scan_id").withColumnRenamed(
+        "scan_id", "_scan")
+    numbered = obs.withColumn("_number", net.ipv4_to_long("target"))
+    return numbered.join(
+        plan, (F.col("scan_id") == F.col("_scan")) & (F.col("protocol") == F.col("_protocol"))
+        & F.col("port").between(F.col("port_start"), F.col("port_end"))
+        & ((F.col("target") == F.col("_address")) | F.col("_number").between(F.col("first"), F.col("last"))),
+        "left_semi").drop("_number")
+
+
 # ---- observations ---------------------------------------------------------------------------
 
 def latest_per_key(obs: DataFrame, keys: list[str]) -> DataFrame:
@@ -162,30 +213,39 @@ def cve_ids(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(CVE_PATTERN), 0)))
 
 
+def _pieces(text: Column) -> Column:
+    """Distinct pieces of one to three characters of a text."""
+    def of_size(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substr(text, i, F.lit(n)))
+
+    return F.array_distinct(F.concat(of_size(1), of_size(2), of_size(3)))
+
+
 def cve_lookup(versions: DataFrame, feed: DataFrame) -> DataFrame:
     """(version, cves): identifiers of feed rows whose summary holds every word of the version.
 
-    Matching is substring containment, which no equi-join expresses; the join
-    is a broadcast nested loop over distinct versions and the feed, broadcasting
-    whichever side is proven small.  Distinct versions are bounded by the
-    software seen, not by the number of observations.
+    Words may stand anywhere in a summary, also inside other words.  Each
+    version is joined with the feed on one piece of three characters (fewer in
+    shorter words): the one that the fewest summaries hold.  The words of the
+    pairs found that way are then looked up in full.
     """
-    v = versions.filter(F.col("version") != "").select("version").distinct().withColumn(
-        "_words", F.split(F.lower("version"), " "))
-    f = feed.select(F.lower("summary").alias("_text"),
-                    F.concat_ws(" ", "cve_id", "summary").alias("_ids_text"))
-    cond = F.forall(F.col("_words"), lambda w: F.col("_text").contains(w))
-    if f.count() <= BROADCAST_ROW_LIMIT:
-        pairs = v.join(F.broadcast(f), cond)
-    elif v.count() <= BROADCAST_ROW_LIMIT:
-        pairs = F.broadcast(v).join(f, cond)
-    else:
-        raise ValueError("both the CVE feed and the distinct versions are too large to broadcast")
-    found = pairs.groupBy("version").agg(F.flatten(F.collect_list(
-        F.regexp_extract_all(F.col("_ids_text"), F.lit(CVE_PATTERN), 0))).alias("_all"))
-    out = v.select("version").join(found, "version", "left")
-    return out.select("version", F.array_sort(F.array_distinct(
-        F.coalesce("_all", F.array().cast("array<string>")))).alias("cves"))
+    v = versions.filter(F.col("version") != "").select("version").distinct()
+    words = F.filter(F.split(F.lower("version"), " "), lambda w: w != "")
+    rows = feed.select(F.lower("summary").alias("_text"), F.concat_ws(" ", "cve_id", "summary").alias("_ids_text"),
+                       F.xxhash64("cve_id", "summary").alias("_row"))
+    held = rows.select("_row", F.explode(_pieces(F.col("_text"))).alias("_piece"))
+    asked = v.select("version", F.explode(F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(w) - 2, F.lit(1))), lambda i: F.substr(w, i, F.lit(3))))))).alias("_piece"))
+    common = held.join(asked.select("_piece").distinct(), "_piece", "left_semi").groupBy("_piece").agg(
+        F.count(F.lit(1)).alias("_n"))
+    rarest = asked.join(common, "_piece", "left").groupBy("version").agg(
+        F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), F.col("_piece").alias("piece"))).alias("_best"))
+    pairs = rarest.select("version", F.col("_best.piece").alias("_piece")).join(held, "_piece").select("version", "_row")
+    found = pairs.join(rows, "_row").filter(F.forall(words, lambda w: F.col("_text").contains(w)))
+    ids = found.select("version", F.explode(F.regexp_extract_all("_ids_text", F.lit(CVE_PATTERN), 0)).alias("_id"))
+    lists = ids.groupBy("version").agg(F.array_sort(F.collect_set("_id")).alias("cves"))
+    return v.join(lists, "version", "left").select(
+        "version", F.coalesce("cves", F.array().cast("array<string>")).alias("cves"))
 
 
 def service_name(port: Column, protocol: Column) -> Column:
@@ -212,12 +272,7 @@ def os_of(text: Column) -> Column:
 def report_rows(requests: DataFrame, lookups: DataFrame, obs: DataFrame, feed: DataFrame) -> DataFrame:
     """(scan_id, target, protocol, port, service, banner, version, cves) per open planned port."""
     keys = ["scan_id", "target", "protocol", "port"]
-    ranges = plan_ranges(requests, lookups)
-    winners = latest_per_key(obs, keys).filter(F.col("state") == "open")
-    planned = winners.join(ranges.withColumnRenamed("target", "_t").withColumnRenamed("protocol", "_p"),
-                           (winners["scan_id"] == ranges["scan_id"]) & (F.col("target") == F.col("_t"))
-                           & (F.col("protocol") == F.col("_p"))
-                           & F.col("port").between(F.col("port_start"), F.col("port_end")), "left_semi")
+    planned = planned_only(latest_per_key(obs, keys).filter(F.col("state") == "open"), requests, lookups)
     with_banner = planned.withColumn("banner", effective_banner(F.col("banner"), F.col("port"), F.col("protocol")))
     with_version = with_banner.withColumn("version", version_of(F.col("banner")))
     cves = cve_lookup(with_version.select("version"), feed)
@@ -254,5 +309,3 @@ def reputation_text(rec: DataFrame) -> list[Column]:
             v = col.cast("string")
         out.append(F.coalesce(v, F.lit("N/A")).alias(c))
     return out
-
-

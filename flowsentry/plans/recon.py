@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import net
 from ..functions.text import shorten
 from ..operators import recon
-from ..session import fresh_run_dir
+from ..session import fresh_run_dir, shared_root
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -20,20 +20,30 @@ def _t(spark, data_dir, name):
     return read_table(spark, data_dir, name)
 
 
+def _resolved(spark, data_dir):
+    return recon.resolve(_t(spark, data_dir, "scan_requests"), _t(spark, data_dir, "host_lookups"))
+
+
 def resolve_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each scan's target classified as network, address or name, names resolved."""
-    res = recon.resolve(_t(spark, data_dir, "scan_requests"), _t(spark, data_dir, "host_lookups"))
-    if out_dir:
-        res.filter(F.col("kind") == "unresolved").write.parquet(f"{out_dir}/unresolved_targets")
+    """Each scan's target classified as network, address or name, names resolved.
+
+    Targets without an address are also written to ``unresolved_targets`` in a
+    new folder of the job.
+    """
+    res = _resolved(spark, data_dir)
+    run = fresh_run_dir(spark, "resolve_targets", out_dir)
+    res.filter(F.col("kind") == "unresolved").write.parquet(f"{run}/unresolved_targets")
     return res
 
 
 def expand_cidr(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Host addresses of every CIDR scan target (network and broadcast excluded below /31)."""
-    res = recon.resolve(_t(spark, data_dir, "scan_requests"), _t(spark, data_dir, "host_lookups"))
-    hosts, bad = recon.expand_networks(res)
-    if out_dir:
-        bad.write.parquet(f"{out_dir}/invalid_networks")
+    """Host addresses of every CIDR scan target (network and broadcast excluded below /31).
+
+    Specs that are no IPv4 network are written to ``invalid_networks`` in a new
+    folder of the job.
+    """
+    hosts, bad = recon.expand_networks(_resolved(spark, data_dir))
+    bad.write.parquet(f"{fresh_run_dir(spark, 'expand_cidr', out_dir)}/invalid_networks")
     return hosts
 
 
@@ -116,31 +126,36 @@ def cve_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return recon.cve_lookup(versions, _t(spark, data_dir, "cve_feed"))
 
 
-def recon_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per open planned port: service, banner, version and related CVEs."""
+def _report(spark, data_dir):
+    """The rows of the report, computed once and kept in the checkpoint folder."""
+    shared_root(spark)
     return recon.report_rows(_t(spark, data_dir, "scan_requests"), _t(spark, data_dir, "host_lookups"),
-                             _t(spark, data_dir, "port_observations"), _t(spark, data_dir, "cve_feed"))
+                             _t(spark, data_dir, "port_observations"), _t(spark, data_dir, "cve_feed")).checkpoint()
 
 
-def run_recon_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """The whole recon job: report, errors, reputation, summary and the three exports."""
+def recon_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per open planned port: service, banner, version and related CVEs.
+
+    A new folder of the job also gets the targets that name no host
+    (``target_errors``), the reputation of public targets (``reputation``), a
+    summary per scan (``summary``) and the report as JSON lines, CSV and text
+    (``export_json``, ``export_csv``, ``export_text``).
+    """
     run = fresh_run_dir(spark, "recon", out_dir)
-    report = recon_report(spark, data_dir).persist()
-    report.write.parquet(f"{run}/report")
-    targets, errors = recon.scan_targets(_t(spark, data_dir, "scan_requests"), _t(spark, data_dir, "host_lookups"))
-    errors.write.parquet(f"{run}/target_errors")
+    report = _report(spark, data_dir)
+    recon.target_errors(_resolved(spark, data_dir)).write.parquet(f"{run}/target_errors")
     reputation_enrich(spark, data_dir).write.parquet(f"{run}/reputation")
-    scan_summary(spark, data_dir).write.parquet(f"{run}/summary")
+    _summary(spark, data_dir, report).write.parquet(f"{run}/summary")
     write_json(report_json(report), f"{run}/export_json")
     write_csv(report_csv(report), f"{run}/export_csv")
     write_text(report_text(report), f"{run}/export_text")
-    report.unpersist()
     log.info("recon job written to %s", run)
-    return run
+    return report
 
 
 def reputation_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reputation display fields of every public scan target ('N/A' when unknown)."""
+    shared_root(spark)
     ranges = recon.plan_ranges(_t(spark, data_dir, "scan_requests"), _t(spark, data_dir, "host_lookups"))
     # materialise the distinct targets: otherwise the address test is pushed below the
     # distinct into the resolution expressions and repeated for every use of the target
@@ -153,7 +168,7 @@ def reputation_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open ports per scan and target with banners cut to 40 characters."""
-    rep = recon_report(spark, data_dir)
+    rep = _report(spark, data_dir)
     return rep.select("scan_id", "target", F.concat_ws("/", F.col("port").cast("string"), "protocol").alias("port_proto"),
                       F.lit("open").alias("state"), "service", shorten("banner", 40, 37).alias("banner_short"))
 
@@ -199,7 +214,7 @@ def write_text(df: DataFrame, path: str) -> None:
 
 
 def _export(spark, data_dir, out_dir, builder, writer, job):
-    rep = recon_report(spark, data_dir)
+    rep = _report(spark, data_dir)
     out = builder(rep)
     run = fresh_run_dir(spark, job, out_dir)
     writer(out, run)
@@ -223,10 +238,13 @@ def export_scan_text(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scan: distinct targets planned, open ports reported, observation time span."""
+    return _summary(spark, data_dir, _report(spark, data_dir))
+
+
+def _summary(spark, data_dir, report):
     reqs = _t(spark, data_dir, "scan_requests")
-    ranges = recon.plan_ranges(reqs, _t(spark, data_dir, "host_lookups"))
-    targets = ranges.groupBy("scan_id").agg(F.countDistinct("target").alias("targets_scanned"))
-    report = recon_report(spark, data_dir).groupBy("scan_id").agg(F.count(F.lit(1)).alias("open_ports"))
+    targets = recon.target_counts(reqs, _t(spark, data_dir, "host_lookups"))
+    report = report.groupBy("scan_id").agg(F.count(F.lit(1)).alias("open_ports"))
     obs = _t(spark, data_dir, "port_observations").groupBy("scan_id").agg(
         ((F.unix_micros(F.max("observed_at").cast("timestamp")) - F.unix_micros(F.min("observed_at").cast("timestamp")))
          / F.lit(1_000_000.0)).alias("elapsed_seconds"))
@@ -237,7 +255,7 @@ def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reported host: open ports, distinct related CVEs, worst CVSS and abuse score."""
-    rep = recon_report(spark, data_dir)
+    rep = _report(spark, data_dir)
     ports = rep.groupBy("target").agg(F.countDistinct("protocol", "port").alias("open_ports"))
     cves = rep.select("target", F.explode("cves").alias("cve_id")).distinct()
     feed = _t(spark, data_dir, "cve_feed").select("cve_id", "cvss")

@@ -1,5 +1,7 @@
+import numpy as np
 import pytest
 
+from flowsentry.operators.features import exact_quantiles
 from flowsentry.plans import features as q
 from flowsentry.plans import profiling_sql as s
 
@@ -18,7 +20,10 @@ def test_anova_and_rank_match_sql(spark, data_root, duck_factory, where):
         assert r.ordinal == w[1]
         assert r.f_score == pytest.approx(w[2], rel=1e-6, abs=1e-9), f
     top = [r.feature for r in q.rank_features(spark, d).orderBy("rank").collect()]
-    assert top == [r[1] for r in con.sql(s.RANK_FEATURES_SQL + " ORDER BY rank").fetchall()]
+    assert set(top) == {r[1] for r in con.sql(s.RANK_FEATURES_SQL).fetchall()}
+    # equal columns have equal scores but for the last digits, which depend on the order of summing
+    order = sorted(want, key=lambda f: (-float(f"{want[f][2]:.9g}"), got[f].constant, got[f].ordinal))
+    assert top == order[:len(top)]
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
@@ -39,3 +44,14 @@ def test_approx_robust_scale_rank_error(spark, sf001, duck_factory):
             assert upto > 0
             # some rank in [below, upto) lies within 0.001 n of p n
             assert below - 0.001 * n <= p * n <= upto + 0.001 * n, (r.feature, p)
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 7, 1000])
+def test_exact_quantiles_match_numpy(spark, n):
+    x = np.random.default_rng(n).normal(size=n)
+    hot = np.where(np.arange(n) % 100 == 99, x, 5.0)  # one value in 99% of the rows
+    df = spark.createDataFrame(list(zip(x.tolist(), hot.tolist())), "x double, hot double")
+    got = {(r.feature, r.p): r.value for r in exact_quantiles(df, ["x", "hot"]).collect()}
+    for name, column in (("x", x), ("hot", hot)):
+        for p in (0.25, 0.5, 0.75):
+            assert got[name, p] == pytest.approx(np.quantile(column, p), abs=1e-12)

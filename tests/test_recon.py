@@ -1,8 +1,11 @@
 import ipaddress
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowsentry.operators import recon
 from flowsentry.plans import recon as q
 from flowsentry.plans import recon_sql as s
 
@@ -203,3 +206,44 @@ def test_csv_round_trip(spark, tmp_path):
         rows = list(csv.reader(fh))
     assert rows[0] == df.columns
     assert rows[1] == [str(v) for v in df.collect()[0]]
+
+
+def test_large_network_is_listed_in_blocks(spark):
+    # made-up requests: a network of 2^20 addresses, the whole address space, and an invalid one
+    resolved = spark.createDataFrame([(1, "10.16.3.4/12", "network", ""), (2, "1.2.3.4/0", "network", ""),
+                                      (3, "1.2.3.4/33", "network", "")],
+                                     "scan_id long, spec string, kind string, address string")
+    hosts, bad = recon.expand_networks(resolved.filter("scan_id <> 2"))
+    ends = hosts.agg(F.countDistinct("host"), F.count("host")).collect()[0]
+    assert tuple(ends) == (2 ** 20 - 2, 2 ** 20 - 2)
+    assert [r.scan_id for r in bad.collect()] == [3]
+    ranges = {r.scan_id: (r.first, r.last) for r in recon.network_ranges(resolved)[0].collect()}
+    assert ranges[2] == (1, 2 ** 32 - 2)
+
+
+def test_cve_lookup_finds_words_inside_words(spark):
+    # made-up banners and summaries, with words shorter than a piece, other letter case and no match at all
+    versions = ["ab 1.2", "x", "OpenSSH 8.1", "nothing 9.9.9", "é 2", ""]
+    feed = [("CVE-2020-0001", "Grab 11.25 fails"), ("CVE-2020-0002", "openssh before 8.1p1, see CVE-2019-12345"),
+            ("CVE-2020-0003", "xÉ2"), ("CVE-2020-0004", ""), ("CVE-2020-0005", "OPENSSH 8.10")]
+    got = recon.cve_lookup(spark.createDataFrame([(v,) for v in versions * 2], "version string"),
+                           spark.createDataFrame(feed, "cve_id string, summary string"))
+    want = {v: sorted({i for c, t in feed if all(w in t.lower() for w in v.lower().split(" "))
+                       for i in re.findall(recon.CVE_PATTERN, f"{c} {t}")}) for v in versions if v}
+    assert {r.version: list(r.cves) for r in got.collect()} == want
+
+
+def test_recon_job_writes_its_outputs(spark, dirs, tmp_path):
+    d, con = dirs
+    report = q.recon_report(spark, d, str(tmp_path))
+    [run] = tmp_path.iterdir()
+    kinds = _py_resolve(con)
+    errors = {r.scan_id for r in spark.read.parquet(f"{run}/target_errors").collect()}
+    assert errors == {sid for sid, (spec, kind, _) in kinds.items()
+                      if kind == "unresolved" or kind == "network" and _py_hosts(spec) is None}
+    assert spark.read.json(f"{run}/export_json").count() == report.count()
+    assert spark.read.text(f"{run}/export_text").filter("value LIKE 'Port: %'").count() == report.count()
+    planned = Counter(sid for sid, _ in {k[:2] for k in _py_plan(con)})
+    for r in spark.read.parquet(f"{run}/summary").collect():
+        assert r.targets_scanned == planned[r.scan_id]
+    assert all(_py_public(r.target) for r in spark.read.parquet(f"{run}/reputation").collect())
