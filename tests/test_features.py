@@ -22,7 +22,7 @@ def test_anova_and_rank_match_sql(spark, data_root, duck_factory, where):
     top = [r.feature for r in q.rank_features(spark, d).orderBy("rank").collect()]
     assert set(top) == {r[1] for r in con.sql(s.RANK_FEATURES_SQL).fetchall()}
     # equal columns have equal scores but for the last digits, which depend on the order of summing
-    order = sorted(want, key=lambda f: (-float(f"{want[f][2]:.9g}"), got[f].constant, got[f].ordinal))
+    order = sorted(want, key=lambda f: (-float(f"{want[f][2]:.9g}"), want[f][1]))
     assert top == order[:len(top)]
 
 
