@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_root
@@ -33,8 +33,9 @@ COORDINATES = 64
 SMALL_BUCKET = 512
 # Sets that are still together after so many splits are all but equal, and more splits would not part them.
 DEEPEST = 5
-# Shingles whose sets are compared in one task at a time; larger groups are cut into pairs of pieces.
+# Shingles and sets compared in one task at a time; larger groups are cut into pairs of pieces.
 GROUP_SHINGLES = 1_000_000
+GROUP_SETS = 2_000
 _EXPECTED_DEPTH = 2
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -103,6 +104,11 @@ def _compare(sets: list[np.ndarray], apart: int | None, similarity: float) -> tu
     return a[exact], b[exact]
 
 
+def piece_count(sizes: Column) -> Column:
+    """Pieces to cut a group into, by its sets' numbers of shingles: the work of a pair of pieces is bounded in both."""
+    return (1 + F.floor(F.greatest(F.sum(sizes) / GROUP_SHINGLES, F.count(sizes) / GROUP_SETS))).cast("int")
+
+
 def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                  recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The join itself: (``key``, node) of every row, (node, links) and (node, component).
@@ -173,7 +179,7 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
         edges = edges.union(level.join(first, "path").select("a", F.col("node").alias("b")))
 
     groups = connected_components(edges).join(nodes.select("node", "row", "size"), "node")
-    pieces = groups.groupBy("component").agg((1 + F.floor(F.sum("size") / GROUP_SHINGLES)).cast("int").alias("pieces"))
+    pieces = groups.groupBy("component").agg(piece_count(F.col("size")).alias("pieces"))
     groups = groups.join(pieces, "component").withColumn("piece", F.pmod(F.xxhash64("node"), "pieces").cast("int"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,15 @@ def test_near_duplicates_odd(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_large_groups_of_short_texts_are_cut(spark, passages, monkeypatch):
+    group = spark.range(20_000).select(F.lit(50).alias("size"))
+    pieces = group.agg(near_duplicates.piece_count(F.col("size"))).first()[0]
+    assert 20_000 / pieces <= near_duplicates.GROUP_SETS
+    whole = {tuple(r) for r in near_duplicates.near_duplicate_classes(passages).collect()}
+    monkeypatch.setattr(near_duplicates, "GROUP_SETS", 2)
+    assert {tuple(r) for r in near_duplicates.near_duplicate_classes(passages).collect()} == whole
+
+
 def test_leaks(spark, passages, odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in passages.collect()}
     items = [(i, " ".join(texts[i].upper().split()[3:40])) for i in (20, 33, 60)] + [(90, "not in there at all today"),
