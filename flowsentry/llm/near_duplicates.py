@@ -3,8 +3,11 @@
 Each distinct shingle set is kept as ``COORDINATES`` sampled shingles (the
 smallest under as many hashes).  A run splits all sets on one coordinate after
 another, so that similar sets mostly stay together, until a bucket is small
-enough to compare all its sketches.  Several independent runs bring the recall
-to its target.  Sets that met are then compared exactly, in full.
+enough to compare all its sketches.  Several runs, each with its own first
+coordinate, bring the recall to its target; sets that often land in large
+buckets, such as texts built on a widespread passage, are split more often and
+take part in one run for every coordinate.  Sets that met are then compared
+exactly, in full.
 
 Equal sets are one node throughout; a group of copies costs as much as one
 document.
@@ -31,6 +34,8 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 COORDINATES = 64
 SMALL_BUCKET = 512
+# Sets with so many large buckets among their first ones go through all runs.
+OFTEN_CROWDED = 3
 # Sets that are still together after so many splits are all but equal, and more splits would not part them.
 DEEPEST = 5
 # Shingles and sets compared in one task at a time; larger groups are cut into pairs of pieces.
@@ -51,6 +56,11 @@ def _set_sketches(hashes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np
     return name, sketch
 
 
+def _first_paths(run: int, sketch: np.ndarray) -> np.ndarray:
+    """Each run starts with a coordinate of its own."""
+    return mix(mix(np.full(len(sketch), run + 1, dtype=np.uint64)) + sketch[:, run])
+
+
 def _next_paths(path: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     """Each path chooses a coordinate; a set goes on along its shingle there."""
     chosen = (mix(path) % np.uint64(COORDINATES)).astype(np.int64)
@@ -145,14 +155,7 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
              .agg(F.min("row").alias("row"), F.first("sketch").alias("sketch"), F.first("size").alias("size")))
     nodes = nodes.checkpoint()
 
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** _EXPECTED_DEPTH))
-
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, COORDINATES)
-            for run in range(runs):
-                path = np.full(len(batch), run + 1, dtype=np.uint64)
-                yield pa.record_batch({"path": _next_paths(path, found).view(np.int64), "node": batch.column(0)})
+    runs = min(COORDINATES, math.ceil(math.log(1 - recall) / math.log(1 - similarity ** _EXPECTED_DEPTH)))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,25 +163,54 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
             path = batch.column(0).to_numpy().view(np.uint64)
             yield pa.record_batch({"path": _next_paths(path, found).view(np.int64), "node": batch.column(1)})
 
-    edges, level = None, nodes.select("node", "sketch").mapInArrow(begin, "path long, node long")
-    for depth in range(DEEPEST):
-        sizes = level.groupBy("path").count().filter("count > 1")
-        level = level.join(sizes, "path").checkpoint()
-        small = level.filter(F.col("count") <= SMALL_BUCKET).join(nodes.select("node", "sketch"), "node")
-        met = (small.select(F.pmod("path", F.lit(parts * 4)).alias("part"), "path", "node", "sketch")
-               .groupBy("part").applyInArrow(lambda t: _similar_in_buckets(t, similarity - 0.2), "a long, b long"))
-        edges = met if edges is None else edges.union(met)
-        level = level.filter(F.col("count") > SMALL_BUCKET).select("path", "node")
-        if level.isEmpty():
-            break
-        level = level.join(nodes.select("node", "sketch"), "node").select("path", "node", "sketch").mapInArrow(
-            split, "path long, node long")
-    else:
-        # equal along a whole path: alike enough to be compared in full
-        first = level.groupBy("path").agg(F.min("node").alias("a"))
-        edges = edges.union(level.join(first, "path").select("a", F.col("node").alias("b")))
-
-    groups = connected_components(edges).join(nodes.select("node", "row", "size"), "node")
+    def meet(members: DataFrame, first_run: int, end_run: int, known: DataFrame | None = None):
+        """Edges between sets that met in these runs, and the sets that were often in a large first bucket.
+
+        Buckets whose sets are all in one ``known`` component can't add to it and end there.
+        """
+        def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, COORDINATES)
+                for run in range(first_run, end_run):
+                    yield pa.record_batch({"path": _first_paths(run, found).view(np.int64), "node": batch.column(0)})
+
+        edges, crowded, level = None, None, members.mapInArrow(begin, "path long, node long")
+        for _ in range(DEEPEST):
+            if known is None:
+                sizes = level.groupBy("path").count().filter("count > 1")
+            else:
+                sizes = (level.join(known, "node").groupBy("path")
+                         .agg(F.count("node").alias("count"), F.min("component").alias("low"), F.max("component").alias("high"))
+                         .filter("low < high").select("path", "count"))
+            level = level.join(sizes, "path").checkpoint()
+            small = level.filter(F.col("count") <= SMALL_BUCKET).join(members, "node")
+            met = (small.select(F.pmod("path", F.lit(parts * 4)).alias("part"), "path", "node", "sketch")
+                   .groupBy("part").applyInArrow(lambda t: _similar_in_buckets(t, similarity - 0.25), "a long, b long"))
+            edges = met if edges is None else edges.union(met)
+            level = level.filter(F.col("count") > SMALL_BUCKET).select("path", "node")
+            if crowded is None:
+                crowded = level.groupBy("node").count().filter(F.col("count") >= OFTEN_CROWDED).select("node")
+            if level.isEmpty():
+                break
+            level = level.join(members, "node").select("path", "node", "sketch").mapInArrow(
+                split, "path long, node long")
+        else:
+            # equal along a whole path: alike enough to be compared in full
+            first = level.groupBy("path").agg(F.min("node").alias("a"))
+            edges = edges.union(level.join(first, "path").select("a", F.col("node").alias("b")))
+        return edges, crowded
+
+    sketches = nodes.select("node", "sketch")
+    edges, crowded = meet(sketches, 0, runs)
+    crowded = sketches.join(crowded, "node").checkpoint()
+    joined = connected_components(edges)
+    if runs < COORDINATES and not crowded.isEmpty():
+        known = crowded.select("node").join(joined, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("component")).checkpoint()
+        more, _ = meet(crowded, runs, COORDINATES, known)
+        joined = connected_components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
+
+    groups = joined.join(nodes.select("node", "row", "size"), "node")
     pieces = groups.groupBy("component").agg(piece_count(F.col("size")).alias("pieces"))
     groups = groups.join(pieces, "component").withColumn("piece", F.pmod(F.xxhash64("node"), "pieces").cast("int"))
 

@@ -41,6 +41,18 @@ def test_large_groups_of_short_texts_are_cut(spark, passages, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicate_classes(passages).collect()} == whole
 
 
+def test_near_copies_on_a_widespread_passage(spark, monkeypatch):
+    """Pairs at a similarity of 0.8 or a little more that share most shingles with all other texts."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 40)
+    shared = " ".join(f"shared{i}" for i in range(64))
+    # texts made up for the test: the passage, four shingles of the pair's own, eight of each text's own
+    rows = [(2 * i + j, f"{shared} " + " ".join(f"pair{i}x{k}" for k in range(4)) + " "
+             + " ".join(f"own{i}x{j}x{k}" for k in range(8))) for i in range(1000) for j in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert [r.doc_id for r in found if r.n_links != 1] == []
+
+
 def test_leaks(spark, passages, odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in passages.collect()}
     items = [(i, " ".join(texts[i].upper().split()[3:40])) for i in (20, 33, 60)] + [(90, "not in there at all today"),
