@@ -39,6 +39,9 @@ CATALOG = [
 ]
 SEED = 42
 MAX_DEPTH = 30
+# Cut points a tree can use for each feature, plus one: every distinct value up to this many.  A node's counts take
+# features x bins x classes x 8 bytes in each task.
+MAX_BINS = 1024
 
 
 def class_list(train: DataFrame) -> list[str]:
@@ -59,14 +62,14 @@ def _learner(name: str, n_train: int, weight_col: str | None):
         return LogisticRegression(maxIter=1000, regParam=reg, elasticNetParam=0.0, standardization=False,
                                   family="multinomial", **({"weightCol": weight_col} if weight_col else {}))
     if name == "random_forest":
-        return RandomForestClassifier(numTrees=100, maxDepth=MAX_DEPTH, seed=SEED, minInstancesPerNode=1,
-                                      **({"weightCol": weight_col} if weight_col else {}))
+        return RandomForestClassifier(numTrees=100, maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=SEED,
+                                      minInstancesPerNode=1, **({"weightCol": weight_col} if weight_col else {}))
     if name == "extra_trees":
-        return RandomForestClassifier(numTrees=100, maxDepth=MAX_DEPTH, seed=SEED, bootstrap=False,
+        return RandomForestClassifier(numTrees=100, maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=SEED, bootstrap=False,
                                       subsamplingRate=1.0, featureSubsetStrategy="sqrt",
                                       **({"weightCol": weight_col} if weight_col else {}))
     if name == "decision_tree":
-        return DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=SEED,
+        return DecisionTreeClassifier(maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=SEED,
                                       **({"weightCol": weight_col} if weight_col else {}))
     if name == "linear_svm":
         return OneVsRest(classifier=LinearSVC(maxIter=1000, regParam=reg, standardization=False), parallelism=8)

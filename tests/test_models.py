@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from flowsentry.operators import models as ops
 from flowsentry.plans import models as q
 from flowsentry.plans import training
 
@@ -98,3 +99,10 @@ def test_one_probability_per_class(spark):
                         F.array(*map(F.lit, "abc")).alias("classes"), vector_to_array("probability").alias("probabilities"))
     assert {len(r.probabilities) for r in scored.collect()} == {3}
     assert [r.auc for r in _run_auc(scored).collect()] == [1.0]
+
+
+def test_trees_separate_close_values(spark):
+    rows = [(float(i), "rare" if 400 <= i < 405 else "common") for i in range(900)]
+    train = spark.createDataFrame(rows, "x double, class string")
+    model = ops.fit("decision_tree", train, ["x"], ["common", "rare"], None)
+    assert ops.predict(model, "decision_tree", train, ["common", "rare"]).filter("predicted <> class").count() == 0
