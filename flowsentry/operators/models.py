@@ -21,8 +21,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .forest import Settings, grow_forest, score_forest
+
 log = logging.getLogger(__name__)
 
+# Learners that are forests of exact trees.
+FORESTS = {
+    "random_forest": Settings(),
+    "extra_trees": Settings(bootstrap=False, random_cuts=True),
+}
 # Learners that see robust-scaled features.
 SCALED = {"logistic_regression", "linear_svm", "knn_classifier", "naive_bayes"}
 # Classifiers that can be trained: id, display name, learner, trained by default.
@@ -99,6 +106,27 @@ def fit(name: str, train: DataFrame, feats: list[str], classes: list[str], scale
     return Pipeline(stages=stages).fit(train)
 
 
+def class_index(classes: list[str], column: str = "class") -> Column:
+    """The class's place in the sorted class list, from 0; null for a class not in it."""
+    place = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(column))
+    return F.nullif(place, F.lit(0)) - 1
+
+
+def name_best(scored: DataFrame, classes: list[str]) -> DataFrame:
+    """Predicted class and confidence from an array of class probabilities; ties go to the first class."""
+    top = F.array_max("probabilities")
+    best = F.array_position("probabilities", top).cast("int")
+    return scored.withColumn("predicted", F.element_at(F.array(*[F.lit(c) for c in classes]), best)) \
+        .withColumn("confidence", top)
+
+
+def forest_scores(name: str, train: DataFrame, held: DataFrame, feats: list[str], classes: list[str]) -> DataFrame:
+    """Held rows + predicted + confidence from a forest grown on all training rows."""
+    train = train.withColumn("label", class_index(classes))
+    forest = grow_forest(train, feats, len(classes), FORESTS[name])
+    return name_best(score_forest(held, feats, forest, len(classes), FORESTS[name]), classes)
+
+
 def softmax_confidence(raw: Column) -> Column:
     """Largest softmax probability of a raw score vector."""
     arr = vector_to_array(raw)

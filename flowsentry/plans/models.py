@@ -17,10 +17,10 @@ from ..functions.numeric import finite_or
 from ..functions.random import DEFAULT_SEED
 from ..operators import knn, models
 from ..operators.evaluate import accuracy_and_f1, confusion_counts
+from ..operators.forest import grow_forest, score_forest
 from ..sources.tables import ROW_KEY, ROW_RANDOM, model_features, read_with_row_key
 from .features import robust_scale_params
 from .profiling import validated_features
-from ..session import fresh_run_dir
 from .sampling import fold_rows, split_rows
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,8 @@ def _fit_and_score(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
         scored = models.predict_adaboost(stumps, held, feats, classes)
     elif name == "knn_classifier":
         scored = knn_vote(train, held, feats, scale)
+    elif name in models.FORESTS:
+        scored = models.forest_scores(name, train, held, feats, classes)
     else:
         model = models.fit(name, train, feats, classes, scale)
         scored = models.predict(model, name, held, classes)
@@ -116,7 +118,7 @@ def adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100 trees on all training rows (no bootstrap), sqrt-sized feature subsets per split."""
+    """100 trees on all training rows (no bootstrap): random cuts of sqrt-sized feature subsets."""
     return _fit_and_score("extra_trees", spark, data_dir)
 
 
@@ -164,16 +166,11 @@ def cross_validate_models(spark: SparkSession, data_dir: str, folds: int = 5,
     table = keyed.select(ROW_KEY, ROW_RANDOM, *[finite_or(c, 0.0).alias(c) for c in feats],
                          training_class_of("label").alias("class"))
     table = fold_rows(table, folds).checkpoint(eager=True)
-    run = fresh_run_dir(spark, "cross_validate_models")
-    for f in range(folds):
-        train = table.filter(F.col("fold") != f)
-        test = table.filter(F.col("fold") == f)
-        classes = models.class_list(train)
-        model = models.fit("random_forest", train, feats, classes, None)
-        scored = models.predict(model, "random_forest", test, classes).select(
-            F.lit(f).alias("fold"), F.col("class").alias("actual"), "predicted")
-        # each fold's scores are written before the next model is fitted, so no job
-        # ever carries all five forests
-        accuracy_and_f1(confusion_counts(scored, ["fold"]), ["fold"]).drop("fold").write.parquet(f"{run}/fold={f}")
-    out = spark.read.parquet(run)
-    return out.select(F.col("fold").cast("int"), "rows", "accuracy", "weighted_f1")
+    classes = models.class_list(table)
+    settings = models.FORESTS["random_forest"]
+    rows = table.withColumn("label", models.class_index(classes))
+    # one table holds the forests of all folds, so counting and dealing rows is done once
+    forest = grow_forest(rows, feats, len(classes), settings, fold="fold", folds=folds)
+    scored = models.name_best(score_forest(rows, feats, forest, len(classes), settings, fold="fold"), classes)
+    counts = confusion_counts(scored.withColumnRenamed("class", "actual"), ["fold"])
+    return accuracy_and_f1(counts, ["fold"]).select(F.col("fold").cast("int"), "rows", "accuracy", "weighted_f1")
