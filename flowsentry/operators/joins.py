@@ -4,24 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
 
 from ..session import shared_root
 
-# Largest row count of a lookup side that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest lookup side, as text, that may be broadcast to every executor.
+BROADCAST_BYTES = 32 << 20
 
 
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                byte_limit: int = BROADCAST_BYTES) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it only when it is proven small.
 
-    The lookup side is computed once, kept in the checkpoint folder and counted
-    there.  Above ``row_limit`` rows, or if it holds lists, whose size a row
-    count doesn't bound, the join is a shuffled one.
+    The lookup side is computed once, kept in the checkpoint folder and measured
+    there, lists included.  Above ``byte_limit`` bytes the join is a shuffled one.
     """
     shared_root(small.sparkSession)
     small = small.checkpoint()
-    lists = any(isinstance(f.dataType, (ArrayType, MapType)) for f in small.schema)
-    side = small if lists or small.count() > row_limit else F.broadcast(small)
-    return big.join(side, on, how)
+    size = small.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return big.join(small if size > byte_limit else F.broadcast(small), on, how)
