@@ -98,7 +98,7 @@ def fit(name: str, train: DataFrame, feats: list[str], classes: list[str], scale
     train = train.withColumn("label", (F.array_position(names, F.col("class")) - 1).cast("double"))
     stages = []
     if name in SCALED and scale is not None:
-        stages.append(scaling_stage(scale, feats))
+        stages.append(scaling_stage(scale, list(scale)))
     stages.append(VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="error"))
     stages.append(_learner(name, train.count() if name in ("logistic_regression", "linear_svm") else 0,
                            weight_col if name in ("logistic_regression", "random_forest", "decision_tree",

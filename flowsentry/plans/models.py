@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.classes import training_class_of
 from ..functions.numeric import finite_or
 from ..functions.random import DEFAULT_SEED
+from ..functions.text import strip_ws
 from ..operators import knn, models
 from ..operators.evaluate import accuracy_and_f1, confusion_counts
 from ..operators.forest import grow_forest, score_forest
@@ -29,14 +30,17 @@ OUT_COLS = ["flow_id", "ts", "split", "actual", "predicted", "confidence"]
 
 
 def model_table(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                version: str = "4.0") -> tuple[DataFrame, list[str]]:
-    """Flows with split, configured features (non-finite as 0) and class; materialised once."""
+                version: str = "4.0", text: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Flows with split, configured features (non-finite as 0) and class; materialised once.
+
+    ``text`` columns are added without outer white space.
+    """
     keyed = read_with_row_key(spark, data_dir, "flow_records", seed)
     feats = validated_features(keyed, model_features(spark, data_dir, version), "label")
     n = keyed.count()
     split = split_rows(keyed, n)
     table = split.select("flow_id", "ts", "split", ROW_KEY, ROW_RANDOM,
-                         *[finite_or(c, 0.0).alias(c) for c in feats],
+                         *[finite_or(c, 0.0).alias(c) for c in feats], *[strip_ws(c).alias(c) for c in text or []],
                          training_class_of("label").alias("class"))
     return table.checkpoint(eager=True), feats
 
