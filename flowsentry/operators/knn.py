@@ -2,24 +2,28 @@
 
 Points are first collapsed into *sites*: one row per distinct (vector, group)
 with its multiplicity, so a value repeated by a third of all rows is one site
-and never fills a task.  Sites are range-partitioned by a k-d tree whose
-splits come from a bounded sample; each leaf holds a few thousand sites.
-
-Round 1: every query meets the reference sites of its own leaf and gets an
-upper bound r on its k-th neighbour distance.  Round 2: every query visits
-only the leaves whose bounding box lies within r (found by descending the
-tree), and keeps each reference site at distance <= r.  The union of those
-candidates holds every neighbour up to the true k-th distance, ties included,
-so the result is exact.  Distances are computed with numpy inside
-``cogroup(...).applyInPandas`` per leaf, in bounded chunks of queries.
-
-With ``eps > 0`` round 2 skips leaves farther than r / (1 + eps): the
+and never fills a task.  A k-d tree whose splits come from a bounded sample
+deals the sites to *regions*.  When only neighbours of the same group count,
+every group has its own tree, so a thinly spread group has few regions.
+
+Round 1: every query meets the sites of its own region and gets an upper bound
+r on its k-th neighbour distance.  Round 2: every query visits only the
+regions whose bounding box lies within r, and keeps the sites up to its k-th
+distance there.  The union of those candidates holds every neighbour up to the
+true k-th distance, ties included, so the result is exact.
+
+Inside a region a second k-d tree over its sites does the same once more, so
+the work of a region grows little faster than its size.  The driver holds the
+regions' boxes, at most ``MAX_REGIONS`` of them whatever the data.
+
+With ``eps > 0`` regions farther than r / (1 + eps) are skipped: the
 (1 + eps)-approximate search of Arya et al. (1998), cheaper on large tables.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,14 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-# Sites per leaf (measured best between 256 and 1,024 for 8 dimensions) and a cap on
-# the tree depth, which bounds the leaf boxes kept on the driver to 2^16 rows.
-LEAF_TARGET = 512
-MAX_TREE_DEPTH = 16
+# Sites of a region, and of a leaf of the tree inside it.
+REGION_SITES = 8192
+LEAF_SITES = 128
+MAX_REGIONS = 1 << 16
 SAMPLE_MAX = 200_000
-QUERY_CHUNK = 1024
-# Upper bound on query x reference x dimension values held at once per task.
+# Queries searched at a time, and query x site x dimension values held at once.
+QUERY_CHUNK = 4096
 CHUNK_CELLS = 4_000_000
+# Boxes are tested with this much more than the distance, for rounding.
+SLACK = 1 + 1e-9
 
 CANDIDATE = StructType([
     StructField("qid", LongType()), StructField("nid", LongType()), StructField("d", DoubleType()),
@@ -106,24 +112,96 @@ def leaf_of(x: np.ndarray, dims: np.ndarray, vals: np.ndarray, depth: int) -> np
     return node - ((1 << depth) - 1)
 
 
-def leaves_within(x: np.ndarray, r: np.ndarray, dims, vals, depth, boxes_lo, boxes_hi, box_ok):
-    """(row index, leaf) pairs whose leaf box lies within r of the row's point."""
-    idx = np.arange(len(x))
-    node = np.zeros(len(x), dtype=np.int64)
-    for _ in range(depth):
-        xv = x[idx, dims[node]]
-        rv = r[idx]
-        left = xv - rv <= vals[node]
-        right = xv + rv > vals[node]
-        idx = np.concatenate([idx[left], idx[right]])
-        node = np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
-    leaf = node - ((1 << depth) - 1)
-    lo, hi = boxes_lo[leaf], boxes_hi[leaf]
-    xs = x[idx]
-    gap = np.maximum(np.maximum(lo - xs, xs - hi), 0.0)
-    dist = np.sqrt((gap * gap).sum(axis=1))
-    keep = box_ok[leaf] & (dist <= r[idx])
-    return idx[keep], leaf[keep]
+class Boxes(NamedTuple):
+    """A k-d tree with the bounding box of each leaf's points; empty leaves have infinite boxes."""
+
+    dims: np.ndarray
+    vals: np.ndarray
+    depth: int
+    low: np.ndarray
+    high: np.ndarray
+
+    def within(self, x: np.ndarray, r: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, leaf) pairs where the leaf's box lies within r of the row's point."""
+        at, node = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
+        r = r * SLACK
+        for _ in range(self.depth):
+            along = x[at, self.dims[node]]
+            left, right = along - r[at] <= self.vals[node], along + r[at] > self.vals[node]
+            at, node = np.concatenate([at[left], at[right]]), np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
+        leaf = node - ((1 << self.depth) - 1)
+        gap = np.maximum(np.maximum(self.low[leaf] - x[at], x[at] - self.high[leaf]), 0.0)
+        near = np.isfinite(self.low[leaf, 0]) & (np.sqrt((gap * gap).sum(axis=1)) <= r[at])
+        return at[near], leaf[near]
+
+
+def _depth(sites: int, target: int, most: int) -> int:
+    """Levels that leave about ``target`` sites in a leaf, with at most ``most`` leaves."""
+    return min(max(0, math.ceil(math.log2(max(sites, 1) / target))), int(math.log2(max(most, 1))))
+
+
+class Sites:
+    """The sites of one region, searched by a k-d tree."""
+
+    def __init__(self, x: np.ndarray, ids: np.ndarray, mult: np.ndarray, k: int, exclude_self: bool):
+        depth = _depth(len(x), LEAF_SITES, len(x))
+        dims, vals = build_tree(x, depth)
+        leaf = leaf_of(x, dims, vals, depth)
+        self.order = np.argsort(leaf, kind="stable")
+        self.x, self.ids, self.mult = x[self.order], ids[self.order], mult[self.order]
+        self.start = np.searchsorted(leaf[self.order], np.arange((1 << depth) + 1))
+        low, high = np.full((1 << depth, x.shape[1]), np.inf), np.full((1 << depth, x.shape[1]), -np.inf)
+        full = np.flatnonzero(np.diff(self.start))
+        low[full] = np.minimum.reduceat(self.x, self.start[full])
+        high[full] = np.maximum.reduceat(self.x, self.start[full])
+        self.tree = Boxes(dims, vals, depth, low, high)
+        self.k, self.exclude_self = k, exclude_self
+
+    def _pairs(self, x, ids, query, leaf, r):
+        """(query, site, distance, count) for each query and leaf, up to r."""
+        order = np.argsort(leaf, kind="stable")
+        query, leaf = query[order], leaf[order]
+        found = []
+        for part in np.split(np.arange(len(leaf)), np.flatnonzero(np.diff(leaf)) + 1):
+            if not len(part):
+                continue
+            sites = slice(self.start[leaf[part[0]]], self.start[leaf[part[0]] + 1])
+            step = max(1, CHUNK_CELLS // max(1, (sites.stop - sites.start) * x.shape[1]))
+            for at in range(0, len(part), step):
+                q = query[part[at:at + step]]
+                gap = x[q][:, None, :] - self.x[None, sites]
+                distance = np.sqrt((gap * gap).sum(axis=2))
+                i, j = np.nonzero(distance <= r[q][:, None])
+                site = j + sites.start
+                count = self.mult[site] - (self.exclude_self & (ids[q[i]] == self.ids[site]))
+                found.append((q[i], site, distance[i, j], count))
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        query, site, distance, count = (np.concatenate(c) for c in zip(*found))
+        real = count > 0
+        return query[real], site[real], distance[real], count[real]
+
+    def _kth(self, query, distance, count, queries: int) -> np.ndarray:
+        """Distance at which each query's counts reach k, infinite where they never do."""
+        order = np.lexsort((distance, query))
+        query, distance, count = query[order], distance[order], count[order]
+        total = np.cumsum(count)
+        start = np.searchsorted(query, np.arange(queries))
+        enough = np.flatnonzero(total - np.concatenate(([0], total))[start][query] >= self.k)
+        r = np.full(queries, np.inf)
+        np.minimum.at(r, query[enough], distance[enough])
+        return r
+
+    def search(self, x: np.ndarray, ids: np.ndarray, r: np.ndarray):
+        """(query, site, distance, count) up to each query's k-th distance among these sites, or r, and that distance."""
+        every = np.arange(len(x))
+        home = leaf_of(x, self.tree.dims, self.tree.vals, self.tree.depth)
+        query, _, distance, count = self._pairs(x, ids, every, home, r)
+        r = np.minimum(r, self._kth(query, distance, count, len(x)))
+        query, site, distance, count = self._pairs(x, ids, *self.tree.within(x, r), r)
+        kth = np.minimum(r, self._kth(query, distance, count, len(x)))
+        near = distance <= kth[query]
+        return query[near], site[near], distance[near], count[near], kth
 
 
 # ---- the join ---------------------------------------------------------------------------------
@@ -132,6 +210,22 @@ def _feature_matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
     return pdf[features].to_numpy(dtype=np.float64, copy=False)
 
 
+def _region_trees(refs: DataFrame, features: list[str], tree_of) -> dict[str, tuple]:
+    """{tree: (dims, vals, depth, number of its first region)}, split by a bounded sample of the sites."""
+    sizes = {r["t"]: r["n"] for r in refs.groupBy(tree_of.alias("t")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = max(sum(sizes.values()), 1)
+    share = F.create_map(*[F.lit(v) for t, n in sizes.items() for v in (t, min(1.0, SAMPLE_MAX / len(sizes) / n))]) \
+        if sizes else F.create_map(F.lit(""), F.lit(1.0))
+    drawn = refs.filter(F.pmod(F.xxhash64("site_id"), F.lit(1 << 30)) < share[tree_of] * float(1 << 30))
+    sample = drawn.select(tree_of.alias("_t"), *features).toPandas()
+    trees, first = {}, 0
+    for t in sorted(sizes):
+        depth = _depth(sizes[t], REGION_SITES, MAX_REGIONS * sizes[t] // total)
+        trees[t] = (*build_tree(_feature_matrix(sample[sample["_t"] == t], features), depth), depth, first)
+        first += 1 << depth
+    return trees
+
+
 def knn_join(queries: DataFrame, refs: DataFrame, features: list[str], k: int, same_group: bool = False,
              exclude_self: bool = True, eps: float = 0.0, group_col: str = "class") -> DataFrame:
     """Candidate neighbours (qid, nid, d, nclass, n) covering each query's k nearest points.
@@ -142,161 +236,73 @@ def knn_join(queries: DataFrame, refs: DataFrame, features: list[str], k: int, s
     up to the query's k-th neighbour distance is listed (ties included).
     With ``same_group`` only references of the query's group count.
     """
-    spark = refs.sparkSession
-    n_refs = refs.count()
-    depth = max(0, math.ceil(math.log2(max(n_refs, 1) / LEAF_TARGET))) if n_refs > LEAF_TARGET else 0
-    depth = min(depth, MAX_TREE_DEPTH)
-    frac = min(1.0, SAMPLE_MAX / max(n_refs, 1))
-    sample = np.array(refs.sample(fraction=frac, seed=17).select(*features).collect(), dtype=np.float64)
-    if sample.size == 0:
-        sample = np.zeros((1, len(features)))
-    dims, vals = build_tree(sample, depth)
-    n_leaves = 1 << depth
-    d_ = len(features)
+    tree_of = F.col(group_col) if same_group else F.lit("")
+    trees = _region_trees(refs, features, tree_of)
+    width, shrink = len(features), 1.0 / (1.0 + eps)
+
+    def by_tree(pdf):
+        """(tree, positions) for the rows whose group has sites."""
+        if not same_group:
+            return [(trees[""], np.arange(len(pdf)))] if trees else []
+        return [(trees[g], at) for g, at in pdf.groupby(group_col, sort=False).indices.items() if g in trees]
 
     def assign(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.copy()
-            pdf["leaf"] = leaf_of(_feature_matrix(pdf, features), dims, vals, depth).astype("int64")
-            yield pdf
-
-    def with_leaf(df):
-        schema = StructType(df.schema.fields + [StructField("leaf", LongType())])
-        return df.mapInPandas(assign, schema)
-
-    refs_l = with_leaf(refs.select("site_id", group_col, "mult", *features)).checkpoint(eager=True)
-    q_l = with_leaf(queries.select("qid", group_col, *features)).checkpoint(eager=True)
-
-    # bounding boxes per (leaf, group): tight, and empty boxes let a query skip a leaf
-    box_rows = refs_l.groupBy("leaf", group_col).agg(
-        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(features)],
-        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(features)]).collect()
-    groups = sorted({r[group_col] for r in box_rows})
-    gidx = {g: i for i, g in enumerate(groups)}
-    lo_all = np.full((n_leaves, d_), np.inf)
-    hi_all = np.full((n_leaves, d_), -np.inf)
-    lo_g = np.full((len(groups), n_leaves, d_), np.inf)
-    hi_g = np.full((len(groups), n_leaves, d_), -np.inf)
-    for r in box_rows:
-        lo = np.array([r[f"lo{i}"] for i in range(d_)])
-        hi = np.array([r[f"hi{i}"] for i in range(d_)])
-        leaf, g = r["leaf"], gidx[r[group_col]]
-        lo_g[g, leaf], hi_g[g, leaf] = lo, hi
-        lo_all[leaf] = np.minimum(lo_all[leaf], lo)
-        hi_all[leaf] = np.maximum(hi_all[leaf], hi)
-
-    def distances(qx, rx):
-        diff = qx[:, None, :] - rx[None, :, :]
-        return np.sqrt((diff * diff).sum(axis=2))
-
-    def counts_for(qids, rids, rmult):
-        c = np.broadcast_to(rmult[None, :], (len(qids), len(rids))).astype(np.int64)
-        if exclude_self:
-            c = c - (qids[:, None] == rids[None, :]).astype(np.int64)
-        return c
-
-    def mask_group(qg, rg):
-        if not same_group:
-            return np.ones((len(qg), len(rg)), dtype=bool)
-        return qg[:, None] == rg[None, :]
-
-    def kth_radius(d, c):
-        """Per row: smallest distance at which the counts reach k (inf if never)."""
-        order = np.argsort(d, axis=1, kind="stable")
-        ds = np.take_along_axis(d, order, axis=1)
-        cs = np.cumsum(np.take_along_axis(c, order, axis=1), axis=1)
-        reach = cs >= k
-        has = reach.any(axis=1)
-        first = np.argmax(reach, axis=1)
-        out = np.full(len(d), np.inf)
-        out[has] = ds[has, first[has]]
-        return out
-
-    radius_schema = StructType(q_l.schema.fields + [StructField("r", DoubleType())])
-
-    def round_one(qpdf, rpdf):
-        out = qpdf.copy()
-        out["r"] = np.inf
+            x, region = _feature_matrix(pdf, features), np.full(len(pdf), -1, dtype=np.int64)
+            for (dims, vals, depth, first), at in by_tree(pdf):
+                region[at] = first + leaf_of(x[at], dims, vals, depth)
+            yield pdf.assign(region=region)[region >= 0]
+
+    def with_region(df):
+        return df.mapInPandas(assign, StructType(df.schema.fields + [StructField("region", LongType())]))
+
+    placed = with_region(refs.select("site_id", group_col, "mult", *features)).checkpoint(eager=True)
+    asked = with_region(queries.select("qid", group_col, *features)).checkpoint(eager=True)
+
+    regions = sum(1 << depth for _, _, depth, _ in trees.values())
+    low, high = np.full((regions, width), np.inf), np.full((regions, width), -np.inf)
+    for r in placed.groupBy("region").agg(F.array(*[F.min(c) for c in features]).alias("low"),
+                                          F.array(*[F.max(c) for c in features]).alias("high")).collect():
+        low[r["region"]], high[r["region"]] = r["low"], r["high"]
+
+    def search(qpdf, rpdf):
+        """The region's answer for each chunk of queries, with the chunk and the region's sites."""
         if qpdf.empty or rpdf.empty:
-            return out
-        rx = _feature_matrix(rpdf, features)
-        rids = rpdf["site_id"].to_numpy(np.int64)
-        rmult = rpdf["mult"].to_numpy(np.int64)
-        rg = rpdf[group_col].to_numpy(object)
-        radii = np.empty(len(qpdf))
-        step = max(1, min(QUERY_CHUNK, CHUNK_CELLS // max(1, len(rpdf) * d_)))
-        for s in range(0, len(qpdf), step):
-            part = qpdf.iloc[s:s + step]
-            d = distances(_feature_matrix(part, features), rx)
-            c = counts_for(part["qid"].to_numpy(np.int64), rids, rmult)
-            c = np.where(mask_group(part[group_col].to_numpy(object), rg), c, 0)
-            radii[s:s + len(part)] = kth_radius(d, c)
-        out["r"] = radii
-        return out
-
-    radii = (q_l.groupBy("leaf").cogroup(refs_l.groupBy("leaf"))
-             .applyInPandas(round_one, radius_schema))
-
-    shrink = 1.0 / (1.0 + eps)
+            return
+        sites = Sites(_feature_matrix(rpdf, features), rpdf["site_id"].to_numpy(np.int64), rpdf["mult"].to_numpy(np.int64),
+                      k, exclude_self)
+        for at in range(0, len(qpdf), QUERY_CHUNK):
+            part = qpdf.iloc[at:at + QUERY_CHUNK]
+            r = part["r"].to_numpy(np.float64) if "r" in part else np.full(len(part), np.inf)
+            yield part, sites, sites.search(_feature_matrix(part, features), part["qid"].to_numpy(np.int64), r)
+
+    def bound(qpdf, rpdf):
+        radii = [found[-1] for _, _, found in search(qpdf, rpdf)]
+        return qpdf.assign(r=np.concatenate(radii) if radii else np.inf)
+
+    reach = StructType(asked.schema.fields + [StructField("r", DoubleType())])
+    radii = asked.groupBy("region").cogroup(placed.groupBy("region")).applyInPandas(bound, reach)
 
     def probe(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = _feature_matrix(pdf, features)
-            r = pdf["r"].to_numpy(np.float64) * shrink
-            if same_group:
-                parts = []
-                for g, loc in pdf.groupby(group_col, sort=False).indices.items():
-                    if g not in gidx:
-                        continue
-                    gi = gidx[g]
-                    ok = np.isfinite(lo_g[gi]).all(axis=1)
-                    i, leaf = leaves_within(x[loc], r[loc], dims, vals, depth, lo_g[gi], hi_g[gi], ok)
-                    parts.append((loc[i], leaf))
-                if not parts:
-                    continue
-                i = np.concatenate([p[0] for p in parts])
-                leaf = np.concatenate([p[1] for p in parts])
-            else:
-                ok = np.isfinite(lo_all).all(axis=1)
-                i, leaf = leaves_within(x, r, dims, vals, depth, lo_all, hi_all, ok)
-            out = pdf.iloc[i].copy()
-            out["r"] = pdf["r"].to_numpy(np.float64)[i]
-            out["leaf"] = leaf.astype("int64")
-            yield out
-
-    probes = radii.mapInPandas(probe, radius_schema)
-
-    def round_two(qpdf, rpdf):
-        if qpdf.empty or rpdf.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=t) for f, t in zip(
-                CANDIDATE.fields, ["int64", "int64", "float64", "object", "int64", "object"])})
-        rx = _feature_matrix(rpdf, features)
-        rids = rpdf["site_id"].to_numpy(np.int64)
-        rmult = rpdf["mult"].to_numpy(np.int64)
-        rg = rpdf[group_col].to_numpy(object)
-        frames = []
-        step = max(1, min(QUERY_CHUNK, CHUNK_CELLS // max(1, len(rpdf) * d_)))
-        for s in range(0, len(qpdf), step):
-            part = qpdf.iloc[s:s + step]
-            qids = part["qid"].to_numpy(np.int64)
-            d = distances(_feature_matrix(part, features), rx)
-            c = counts_for(qids, rids, rmult)
-            c = np.where(mask_group(part[group_col].to_numpy(object), rg), c, 0)
-            # beyond the leaf's own k nearest, none can be among the k nearest of all
-            reach = np.minimum(part["r"].to_numpy(np.float64), kth_radius(d, c))
-            keep = (d <= reach[:, None]) & (c > 0)
-            qi, ri = np.nonzero(keep)
-            frames.append(pd.DataFrame({"qid": qids[qi], "nid": rids[ri], "d": d[qi, ri],
-                                        "nclass": rg[ri], "n": c[qi, ri],
-                                        "nx": pd.Series([v.tolist() for v in rx[ri]], dtype=object)}))
-        return pd.concat(frames, ignore_index=True)
-
-    return (probes.groupBy("leaf").cogroup(refs_l.groupBy("leaf"))
-            .applyInPandas(round_two, CANDIDATE))
+            x, r = _feature_matrix(pdf, features), pdf["r"].to_numpy(np.float64)
+            for (dims, vals, depth, first), at in by_tree(pdf):
+                some = slice(first, first + (1 << depth))
+                i, region = Boxes(dims, vals, depth, low[some], high[some]).within(x[at], r[at] * shrink)
+                yield pdf.iloc[at[i]].assign(region=first + region)
+
+    def collect(qpdf, rpdf):
+        group, frames = rpdf[group_col].to_numpy(object), []
+        for part, sites, (query, site, distance, count, _) in search(qpdf, rpdf):
+            frames.append(pd.DataFrame({
+                "qid": part["qid"].to_numpy(np.int64)[query], "nid": sites.ids[site], "d": distance,
+                "nclass": group[sites.order[site]], "n": count, "nx": pd.Series(list(sites.x[site]), dtype=object)}))
+        kinds = ["int64", "int64", "float64", "object", "int64", "object"]
+        return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(
+            {f.name: pd.Series(dtype=t) for f, t in zip(CANDIDATE.fields, kinds)})
+
+    return (radii.mapInPandas(probe, reach).groupBy("region").cogroup(placed.groupBy("region"))
+            .applyInPandas(collect, CANDIDATE))
 
 
 def neighbour_lists(candidates: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def _points(spark, d):
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_nearest_neighbours_exact(spark, data_root, where, monkeypatch):
     d = f"{data_root}/{where}"
-    monkeypatch.setattr(knn, "LEAF_TARGET", 256)  # many leaves, so cross-leaf search is exercised
+    # many regions and leaves, so that neighbours are found across both
+    monkeypatch.setattr(knn, "REGION_SITES", 512)
+    monkeypatch.setattr(knn, "LEAF_SITES", 32)
     out = q.nearest_neighbours(spark, d).toPandas()
     flows = spark.read.parquet(f"{d}/flow_records.parquet")
     assert out.groupby(["flow_id", "ts"]).size().max() <= 5 * 8
@@ -49,7 +51,8 @@ def test_nearest_neighbours_exact(spark, data_root, where, monkeypatch):
 
 def test_knn_join_tiny_and_duplicates(spark, monkeypatch):
     """Copies, a lone point and a query group with fewer than k members."""
-    monkeypatch.setattr(knn, "LEAF_TARGET", 2)
+    monkeypatch.setattr(knn, "REGION_SITES", 2)
+    monkeypatch.setattr(knn, "LEAF_SITES", 1)
     # made-up points: three copies of one vector, a far point, a few others
     rows = [(0, "a", 0.0, 0.0), (1, "a", 0.0, 0.0), (2, "b", 0.0, 0.0), (3, "a", 1.0, 0.0),
             (4, "b", 5.0, 5.0), (5, "a", 2.0, 2.0), (6, "c", 9.0, 9.0)]
@@ -69,7 +72,7 @@ def test_knn_join_tiny_and_duplicates(spark, monkeypatch):
 
 
 def test_approx_nearest_neighbours_accuracy(spark, sf001, monkeypatch):
-    monkeypatch.setattr(knn, "LEAF_TARGET", 256)
+    monkeypatch.setattr(knn, "REGION_SITES", 512)
     exact = q.nearest_neighbours(spark, sf001).toPandas()
     approx = q.approx_nearest_neighbours(spark, sf001).toPandas()
     assert len(approx) == len(exact)
@@ -81,3 +84,25 @@ def test_approx_nearest_neighbours_accuracy(spark, sf001, monkeypatch):
     # approximate distances never undercut the exact ones, rank by rank
     for k in e.index[:200]:
         assert all(x >= y - 1e-9 for x, y in zip(a[k], e[k]))
+
+
+def test_thin_groups_have_their_own_regions(spark, monkeypatch):
+    monkeypatch.setattr(knn, "REGION_SITES", 40)
+    monkeypatch.setattr(knn, "LEAF_SITES", 8)
+    rng = np.random.default_rng(4)
+    # made-up points on a coarse grid: many ties, and a rare group all over the space
+    x = rng.integers(0, 12, (600, 3)).astype(float)
+    group = np.where(rng.random(600) < 0.02, "rare", "common")
+    pts = spark.createDataFrame([(i, str(g), *map(float, v)) for i, (g, v) in enumerate(zip(group, x))],
+                                "pid long, class string, a double, b double, c double")
+    sites = knn.to_sites(pts, ["a", "b", "c"]).checkpoint()
+    queries = sites.select(F.col("site_id").alias("qid"), "class", "a", "b", "c")
+    found = {r.qid: r.nbrs for r in knn.neighbour_lists(
+        knn.knn_join(queries, sites, ["a", "b", "c"], 4, same_group=True)).collect()}
+    for r in sites.collect():
+        same = np.flatnonzero((group == r["class"]) & (np.arange(600) != r.site_id))
+        want = np.sort(np.sqrt(((x[same] - [r.a, r.b, r.c]) ** 2).sum(axis=1)))
+        assert {n.c for n in found[r.site_id]} == {r["class"]}
+        # all points up to the fourth distance are there, ties included
+        got = sorted(n.d for n in found[r.site_id] for _ in range(n.n) if n.d <= want[3])
+        assert got == want[want <= want[3]].tolist()
