@@ -10,13 +10,11 @@ to the sorted class list.
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, GBTClassifier,
-                                       LinearSVC, LogisticRegression, NaiveBayes, OneVsRest,
+from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,19 +69,11 @@ def _learner(name: str, n_train: int, weight_col: str | None):
     if name == "random_forest":
         return RandomForestClassifier(numTrees=100, maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=SEED,
                                       minInstancesPerNode=1, **({"weightCol": weight_col} if weight_col else {}))
-    if name == "extra_trees":
-        return RandomForestClassifier(numTrees=100, maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=SEED, bootstrap=False,
-                                      subsamplingRate=1.0, featureSubsetStrategy="sqrt",
-                                      **({"weightCol": weight_col} if weight_col else {}))
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=SEED,
                                       **({"weightCol": weight_col} if weight_col else {}))
-    if name == "linear_svm":
-        return OneVsRest(classifier=LinearSVC(maxIter=1000, regParam=reg, standardization=False), parallelism=8)
     if name == "naive_bayes":
         return NaiveBayes(modelType="gaussian")
-    if name == "gradient_boosting":
-        return OneVsRest(classifier=GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=SEED), parallelism=8)
     raise ValueError(f"unknown model {name!r}")
 
 
@@ -100,9 +90,8 @@ def fit(name: str, train: DataFrame, feats: list[str], classes: list[str], scale
     if name in SCALED and scale is not None:
         stages.append(scaling_stage(scale, list(scale)))
     stages.append(VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="error"))
-    stages.append(_learner(name, train.count() if name in ("logistic_regression", "linear_svm") else 0,
-                           weight_col if name in ("logistic_regression", "random_forest", "decision_tree",
-                                                  "extra_trees") else None))
+    stages.append(_learner(name, train.count() if name == "logistic_regression" else 0,
+                           weight_col if name in ("logistic_regression", "random_forest", "decision_tree") else None))
     return Pipeline(stages=stages).fit(train)
 
 
@@ -127,84 +116,9 @@ def forest_scores(name: str, train: DataFrame, held: DataFrame, feats: list[str]
     return name_best(score_forest(held, feats, forest, len(classes), FORESTS[name]), classes)
 
 
-def softmax_confidence(raw: Column) -> Column:
-    """Largest softmax probability of a raw score vector."""
-    arr = vector_to_array(raw)
-    top = F.array_max(arr)
-    denom = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.exp(x - top))
-    return F.lit(1.0) / denom
-
-
 def predict(model: PipelineModel, name: str, rows: DataFrame, classes: list[str]) -> DataFrame:
     """rows + predicted (class name) + confidence (largest class probability, null without one)."""
     out = model.transform(rows)
     names = F.array(*[F.lit(c) for c in classes])
     predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
-    if name == "linear_svm":
-        conf = F.lit(None).cast("double")
-    elif name == "gradient_boosting":
-        conf = softmax_confidence(F.col("rawPrediction"))
-    else:
-        conf = F.array_max(vector_to_array("probability"))
-    return out.withColumn("predicted", predicted).withColumn("confidence", conf)
-
-
-# ---- multi-class AdaBoost (SAMME) over decision stumps ----------------------------------------
-
-def fit_adaboost(train: DataFrame, feats: list[str], classes: list[str], rounds: int = 100,
-                 checkpoint_every: int = 10) -> list[tuple[DecisionTreeClassificationModel, float]]:
-    """Stumps and their weights.  Row weights live in a column; lineage is cut
-    with reliable checkpoints every few rounds."""
-    k = len(classes)
-    prep = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"),
-                            StringIndexer(inputCol="class", outputCol="label", stringOrderType="alphabetAsc")]).fit(train)
-    data = prep.transform(train).select("features", "label").withColumn("w", F.lit(1.0))
-    total = data.count()
-    data = data.withColumn("w", F.lit(1.0 / total)).checkpoint(eager=True)
-    stumps = []
-    for m in range(rounds):
-        stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", seed=SEED).fit(data)
-        scored = stump.transform(data).withColumn("miss", (F.col("prediction") != F.col("label")).cast("double"))
-        sums = scored.agg(F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("miss")).alias("swm")).collect()[0]
-        sw, swm = float(sums["sw"] or 0.0), float(sums["swm"] or 0.0)
-        err = swm / sw if sw > 0 else 0.0
-        if err <= 0:
-            stumps.append((stump, 1.0))
-            break
-        if err >= 1.0 - 1.0 / k:
-            if not stumps:
-                stumps.append((stump, 1.0))
-            break
-        alpha = math.log((1.0 - err) / err) + math.log(k - 1.0)
-        stumps.append((stump, alpha))
-        # the new total follows from the same sums, so no second pass is needed to normalise
-        total_new = (sw - swm) + swm * math.exp(alpha)
-        data = scored.select("features", "label",
-                             (F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(total_new)).alias("w"))
-        if (m + 1) % checkpoint_every == 0:
-            data = data.checkpoint(eager=True)
-    return stumps
-
-
-def predict_adaboost(stumps, rows: DataFrame, feats: list[str], classes: list[str]) -> DataFrame:
-    """Weighted class votes, softmax of votes / (k - 1) for probabilities."""
-    k = len(classes)
-    data = VectorAssembler(inputCols=feats, outputCol="features").transform(rows)
-    total = sum(a for _, a in stumps)
-    for i, (stump, _) in enumerate(stumps):
-        stump = stump.copy()
-        stump.setPredictionCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setProbabilityCol(f"_q{i}")
-        data = stump.transform(data).drop(f"_r{i}", f"_q{i}")
-    preds = F.array(*[F.col(f"_p{i}") for i in range(len(stumps))])
-    alphas = F.array(*[F.lit(a / total) for _, a in stumps])
-    votes = F.zip_with(preds, alphas, lambda p, a: F.struct(p.alias("p"), a.alias("a")))
-    score = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda j: F.aggregate(
-        votes, F.lit(0.0), lambda acc, v: acc + F.when(v["p"] == j, v["a"]).otherwise(F.lit(0.0))))
-    data = data.withColumn("_s", score).drop(*[f"_p{i}" for i in range(len(stumps))])
-    scale = 1.0 / max(k - 1, 1)
-    top = F.array_max("_s")
-    denom = F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + F.exp((x - top) * scale))
-    best = F.array_position("_s", top)
-    names = F.array(*[F.lit(c) for c in classes])
-    return data.withColumn("predicted", F.element_at(names, best.cast("int"))).withColumn(
-        "confidence", F.lit(1.0) / denom).drop("_s", "features")
+    return out.withColumn("predicted", predicted).withColumn("confidence", F.array_max(vector_to_array("probability")))

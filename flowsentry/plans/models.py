@@ -17,10 +17,13 @@ from ..functions.numeric import finite_or
 from ..functions.random import DEFAULT_SEED
 from ..functions.text import strip_ws
 from ..operators import knn, models
+from ..operators.boosting import fit_adaboost, vote
 from ..operators.evaluate import accuracy_and_f1, confusion_counts
 from ..operators.forest import grow_forest, score_forest
+from ..operators.gradient_boosting import fit_boosted_trees, score_boosted_trees
+from ..operators.svm import fit_separators, margins
 from ..sources.tables import ROW_KEY, ROW_RANDOM, model_features, read_with_row_key
-from .features import robust_scale_params
+from .features import apply_robust_scale, robust_scale_params
 from .profiling import validated_features
 from .sampling import fold_rows, split_rows
 
@@ -52,8 +55,17 @@ def _fit_and_score(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     classes = models.class_list(train)
     scale = robust_scale_params(train, feats) if name in models.SCALED else None
     if name == "adaboost":
-        stumps = models.fit_adaboost(train, feats, classes)
-        scored = models.predict_adaboost(stumps, held, feats, classes)
+        stumps = fit_adaboost(train.withColumn("label", models.class_index(classes)), feats, len(classes))
+        scored = models.name_best(vote(held, feats, stumps, len(classes)), classes)
+    elif name == "gradient_boosting":
+        trees = fit_boosted_trees(train.withColumn("label", models.class_index(classes)), feats, len(classes))
+        scored = models.name_best(score_boosted_trees(held, feats, trees), classes)
+    elif name == "linear_svm":
+        rows = apply_robust_scale(train, scale).withColumn("label", models.class_index(classes)).checkpoint(eager=True)
+        separators = fit_separators(rows, feats, len(classes))
+        decided = apply_robust_scale(held, scale).withColumn("probabilities", margins(separators, feats))
+        # decision values are no probabilities, so there is no confidence
+        scored = models.name_best(decided, classes).withColumn("confidence", F.lit(None))
     elif name == "knn_classifier":
         scored = knn_vote(train, held, feats, scale)
     elif name in models.FORESTS:
