@@ -270,7 +270,7 @@ def score_forest(rows: DataFrame, features: list[str], forest: DataFrame, classe
                          *[(F.col(f"`{c}`").cast("double") + F.lit(0.0)).alias(n) for c, n in zip(features, x)],
                          F.array_repeat(F.lit(0.0), classes).alias("_votes"))
     for i in range(slices):
-        if i:
+        if i and not scored.isStreaming:
             scored = scored.checkpoint()
         some = grown.filter(F.pmod(F.xxhash64("tree", "region"), F.lit(slices)) == i).collect()
         subtrees: dict[int, dict[int, Tree]] = {}

@@ -12,8 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -66,9 +65,6 @@ def _learner(name: str, n_train: int, weight_col: str | None):
     if name == "logistic_regression":
         return LogisticRegression(maxIter=1000, regParam=reg, elasticNetParam=0.0, standardization=False,
                                   family="multinomial", **({"weightCol": weight_col} if weight_col else {}))
-    if name == "random_forest":
-        return RandomForestClassifier(numTrees=100, maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=SEED,
-                                      minInstancesPerNode=1, **({"weightCol": weight_col} if weight_col else {}))
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=SEED,
                                       **({"weightCol": weight_col} if weight_col else {}))
@@ -91,7 +87,7 @@ def fit(name: str, train: DataFrame, feats: list[str], classes: list[str], scale
         stages.append(scaling_stage(scale, list(scale)))
     stages.append(VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="error"))
     stages.append(_learner(name, train.count() if name == "logistic_regression" else 0,
-                           weight_col if name in ("logistic_regression", "random_forest", "decision_tree") else None))
+                           weight_col if name in ("logistic_regression", "decision_tree") else None))
     return Pipeline(stages=stages).fit(train)
 
 
@@ -109,6 +105,13 @@ def name_best(scored: DataFrame, classes: list[str]) -> DataFrame:
         .withColumn("confidence", top)
 
 
+def class_probabilities(model: PipelineModel | DataFrame, rows: DataFrame, feats: list[str], classes: list[str]) -> DataFrame:
+    """Rows with the probability of each class, from a pipeline or a forest table."""
+    if isinstance(model, DataFrame):
+        return score_forest(rows, feats, model, len(classes))
+    return model.transform(rows).withColumn("probabilities", vector_to_array("probability"))
+
+
 def forest_scores(name: str, train: DataFrame, held: DataFrame, feats: list[str], classes: list[str]) -> DataFrame:
     """Held rows + predicted + confidence from a forest grown on all training rows."""
     train = train.withColumn("label", class_index(classes))
