@@ -79,26 +79,33 @@ def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return total[edges[1:]] - total[edges[:-1]]
 
 
+def sparse_row(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of a text, and the share of the text in each."""
+    data, bounds = flat(pa.array([text], pa.large_string()))
+    _, start, end, which, _ = _distinct_words(data, bounds)
+    if not len(which):
+        return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.float32)
+    grams, cuts = _ngrams(data, start, end)
+    size = np.diff(cuts)
+    times = np.bincount(which, minlength=len(start)) / np.maximum(size, 1) / len(which)
+    part = np.bincount(grams, np.repeat(times, size))
+    used = np.flatnonzero(part)
+    return used.astype(np.int32), part[used].astype(np.float32)
+
+
 def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, passes: int = PASSES) -> Model:
     """Train on labelled texts (0 or 1) with a weight each; without both classes the score is constant."""
+    return fit_rows([sparse_row(t) for t in texts], labels, weights, passes)
+
+
+def fit_rows(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, weights: np.ndarray,
+             passes: int = PASSES) -> Model:
+    """The same for texts given as sparse rows."""
     labels, weights = np.asarray(labels, dtype=np.float64), np.asarray(weights, dtype=np.float64)
     share = (weights @ labels + 0.5) / (weights.sum() + 1)
     bias = float(np.log(share / (1 - share)))
     if not len(labels) or labels.min() == labels.max():
         return Model(np.zeros(BUCKETS, dtype=np.float32), bias)
-    data, bounds = flat(pa.array(texts, pa.large_string()))
-    _, start, end, which, edges = _distinct_words(data, bounds)
-    grams, cuts = _ngrams(data, start, end)
-    # each text as a sparse row over buckets: (text, bucket, share of the text)
-    count = np.diff(cuts)
-    rows = []
-    for text in range(len(labels)):
-        words = which[edges[text]:edges[text + 1]]
-        size = count[words]
-        place = np.arange(size.sum()) + np.repeat(cuts[words] - (np.cumsum(size) - size), size)
-        part = np.bincount(grams[place], np.repeat(1.0 / np.maximum(size, 1), size)) / max(1, len(words))
-        used = np.flatnonzero(part)
-        rows.append((used.astype(np.int32), part[used].astype(np.float32)))
     used_by = np.bincount(np.concatenate([r[0] for r in rows]), minlength=BUCKETS)
     scale = np.where(used_by >= max(2, LEAST_SHARE * len(rows)), SCALE, 0.0)
     return _train(rows, scale, labels, weights / weights.mean(), bias, passes)
@@ -170,7 +177,11 @@ class Scorer:
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           per_class: int = DOCS_PER_CLASS) -> Model:
-    """Fit on a bounded sample of labelled documents; rows without key, text or label are passed over."""
+    """Fit on a bounded sample of labelled documents; rows without key, text or label are passed over.
+
+    Tasks turn the sample's texts into sparse rows, one task trains on these, and
+    only the model comes to the driver.
+    """
     known = labels.select(F.col(key).cast("long").alias("key"), F.col(label).cast("int").alias("label"))
     known = known.filter("key IS NOT NULL AND label IN (0, 1)")
     total = dict(known.groupBy("label").count().collect())
@@ -180,11 +191,29 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return fit([], np.zeros(0), np.zeros(0))
     chosen = picked[0] if len(picked) == 1 else picked[0].unionByName(picked[1])
     body = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).filter("text IS NOT NULL")
-    rows = body.join(chosen.distinct(), "key").select("key", "text", "label").toArrow()
-    rows = rows.take(pa.compute.sort_indices(rows, [("key", "ascending"), ("text", "ascending")]))
-    value = rows["label"].to_numpy()
-    weight = np.array([total.get(v, 0) / max(1, (value == v).sum()) for v in (0, 1)])
-    return fit(rows["text"].to_pylist(), value, weight[value])
+
+    def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [sparse_row(t.as_py()) for t in batch["text"]]
+            yield pa.record_batch({"key": batch["key"], "label": batch["label"],
+                                   "bucket": pa.array([r[0].tobytes() for r in rows], pa.binary()),
+                                   "part": pa.array([r[1].tobytes() for r in rows], pa.binary())})
+
+    def train(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("key", "bucket", "part")])
+        value = table["label"].to_numpy()
+        weight = np.array([total.get(v, 0) / max(1, (value == v).sum()) for v in (0, 1)])
+        rows = [(np.frombuffer(b, np.int32), np.frombuffer(p, np.float32))
+                for b, p in zip(table["bucket"].to_pylist(), table["part"].to_pylist())]
+        model = fit_rows(rows, value, weight[value])
+        return pa.table({"weights": pa.array([model.weights.tobytes()], pa.binary()), "bias": [model.bias]})
+
+    rows = body.join(chosen.distinct(), "key").select("key", "text", "label").mapInArrow(
+        to_rows, "key long, label int, bucket binary, part binary")
+    found = rows.groupBy().applyInArrow(train, "weights binary, bias double").first()
+    if found is None:
+        return fit([], np.zeros(0), np.zeros(0))
+    return Model(np.frombuffer(found["weights"], np.float32), found["bias"])
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
