@@ -9,6 +9,8 @@ repeat with all its occurrences; it is maximal if the bytes before them differ.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from .hashing import CODES, SLICE, Spans
 
 SPAN_BYTES = 50
 GRAM_BYTES = 20
+# Suffixes that are sorted at a time, about.
+SORTED = 1 << 20
 _SPANS, _ASK = 3, 4
 
 
@@ -32,12 +36,9 @@ def suffix_array(data: np.ndarray, start: np.ndarray, end: np.ndarray, least: in
     Suffixes that share fewer than ``least`` bytes with both neighbours are
     left out: they are in no repeat.
     """
-    if not len(start):
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    kept = _repeated(data, start, least)
+    kept = np.arange(len(start))
     if not len(kept):
         return kept, kept
-    start, end = start[kept], end[kept]
     longest = int((end - start).max())
     eights = np.lib.stride_tricks.sliding_window_view(
         np.concatenate((data, np.zeros(longest + 8, dtype=np.uint8))), 8)
@@ -62,13 +63,28 @@ def suffix_array(data: np.ndarray, start: np.ndarray, end: np.ndarray, least: in
     return kept[order[keep]], np.where(close, shared, 0)[keep]
 
 
-def _repeated(data: np.ndarray, start: np.ndarray, least: int) -> np.ndarray:
-    """Suffixes whose first ``least`` bytes are not unique, so that only these have to be sorted."""
-    hashes = np.concatenate([Spans(CODES[data[at:at + SLICE + least - 1]]).windows(least)
-                             for at in range(0, len(data), SLICE)])[start]
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    return np.sort(order[np.append(same, False) | np.concatenate(([False], same))])
+def repeated_starts(data: np.ndarray, bounds: np.ndarray, least: int) -> Iterator[np.ndarray]:
+    """Where strings of ``least`` bytes start that occur more than once, slice by slice of their hashes.
+
+    Equal strings are in the same slice, so each slice can be sorted by itself;
+    slices bound the memory.  Strings lie within the texts that ``bounds`` parts.
+    """
+    places = max(len(data) - least + 1, 0)
+    hashes = np.empty(places, dtype=np.uint64)
+    for at in range(0, places, SLICE):
+        hashes[at:at + SLICE] = Spans(CODES[data[at:at + SLICE + least - 1]]).windows(least)
+    slices = 1 + places // SORTED
+    slot = np.empty(places, dtype=np.int32)
+    for at in range(0, places, SLICE):
+        slot[at:at + SLICE] = hashes[at:at + SLICE] % np.uint64(slices)
+    for edge in bounds[1:]:
+        slot[max(edge - least + 1, 0):edge] = -1
+    for i in range(slices):
+        start = np.flatnonzero(slot == i)
+        here = hashes[start]
+        order = np.argsort(here)
+        same = here[order[1:]] == here[order[:-1]]
+        yield np.sort(start[order[np.append(same, False) | np.concatenate(([False], same))]]) if len(start) else start
 
 
 def maximal_repeats(shared: np.ndarray, before: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,17 +174,18 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
         size, sender = B.gather(asked, "b", np.int32)
         doc, _ = B.gather(asked, "c", np.int64)
         where = B.gather(asked, "d", np.int32)[0].reshape(-1, 2)
-        end = np.cumsum(size.astype(np.int64))
-        count = size - span + 1
-        text_of = np.repeat(np.arange(len(size)), count)
-        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        start = (end - size)[text_of] + step
-        order, shared = suffix_array(data, start, end[text_of], span)
-        before = np.where(step[order] == 0, -1, data[start[order] - 1].astype(np.int64))
-        who, length = maximal_repeats(shared, before, doc[text_of[order]])
-        who = order[who]
-        source = text_of[who]
-        cuts = np.column_stack([where[source, 0], where[source, 1] + step[who], length])
+        bounds = np.concatenate(([0], np.cumsum(size.astype(np.int64))))
+        texts, cuts = [np.zeros(0, dtype=np.int64)], [np.zeros((0, 3), dtype=np.int64)]
+        for start in repeated_starts(data, bounds, span):
+            text_of = np.searchsorted(bounds, start, "right") - 1
+            order, shared = suffix_array(data, start, bounds[text_of + 1], span)
+            start, text_of = start[order], text_of[order]
+            before = np.where(start == bounds[text_of], -1, data[start - 1].astype(np.int64))
+            who, length = maximal_repeats(shared, before, doc[text_of])
+            source = text_of[who]
+            texts.append(source)
+            cuts.append(np.column_stack([where[source, 0], where[source, 1] + start[who] - bounds[source], length]))
+        source, cuts = np.concatenate(texts), np.concatenate(cuts)
         block, by = asked["block"].to_numpy(), np.argsort(sender[source], kind="stable")
         rows = [(0, int(block[sender[source[i[0]]]]), _SPANS, B.joined_spans(cuts[i]))
                 for i in np.split(by, np.flatnonzero(np.diff(sender[source][by])) + 1) if len(i)]
