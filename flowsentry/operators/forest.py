@@ -26,7 +26,7 @@ REGION_POINTS = 1 << 16
 # Distinct rows that the tops are grown from.
 SAMPLE_POINTS = 200_000
 # Bytes of subtrees that one scoring pass holds.
-SLICE_BYTES = 64 << 20
+SLICE_BYTES = 32 << 20
 TOP = -1
 
 FOREST = "tree int, region int, feature binary, cut binary, child binary, share binary"
@@ -59,7 +59,7 @@ class Tree(NamedTuple):
     share: np.ndarray
 
     def leaf_of(self, x: np.ndarray) -> np.ndarray:
-        """The leaf number of each row."""
+        """What each row's leaf has as ``child``."""
         node = np.zeros(len(x), dtype=np.int64)
         moving = np.flatnonzero(self.feature[node] >= 0)
         while len(moving):
@@ -159,8 +159,12 @@ def grow_tree(x: np.ndarray, y: np.ndarray, w: np.ndarray, classes: int, setting
         x, y, w, node = x[go], y[go], w[go], node[go]
         node = 2 * number[node] + (x[np.arange(len(y)), by[node]] > at[node])
         made = 2 * int(split.sum())
-    return Tree(np.concatenate(feature).astype(np.int32), np.concatenate(cut), np.concatenate(child).astype(np.int32),
-                np.concatenate(share).astype(np.float32))
+    feature, child, share = np.concatenate(feature), np.concatenate(child), np.concatenate(share).astype(np.float32)
+    if not enough:
+        # most leaves are pure: those with equal shares have one row in common
+        share, same = np.unique(share, axis=0, return_inverse=True)
+        child[feature < 0] = same.ravel()[child[feature < 0]]
+    return Tree(feature.astype(np.int32), np.concatenate(cut), child.astype(np.int32), share)
 
 
 def _row(tree: int, region: int, grown: Tree) -> dict:
