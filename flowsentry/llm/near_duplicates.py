@@ -33,7 +33,8 @@ from .shingles import shingle_sets
 SIMILARITY = 0.8
 RECALL = 0.9999
 COORDINATES = 64
-SMALL_BUCKET = 512
+# Comparing a set with so many others costs less than taking it through more splits and runs, and under a second a bucket.
+SMALL_BUCKET = 8_192
 # Sets with so many large buckets among their first ones go through all runs.
 OFTEN_CROWDED = 3
 # Sets that are still together after so many splits are all but equal, and more splits would not part them.
@@ -67,23 +68,49 @@ def _next_paths(path: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     return mix(mix(path) + sketch[np.arange(len(path)), chosen])
 
 
+def _components_of_bucket(sketch: np.ndarray, least: int) -> np.ndarray:
+    """First member of each set's group in one large bucket; every pair is compared, a strip of rows at a time.
+
+    Coordinates are compared by their last byte, which can only add candidates.
+    """
+    size, columns = len(sketch), np.ascontiguousarray(sketch.astype(np.uint8).T)
+    first = np.arange(size)
+    for at in range(0, size, 256):
+        same = np.zeros((min(256, size - at), size - at), dtype=np.uint8)
+        for column in columns:
+            same += column[at:at + 256, None] == column[None, at:]
+        a, b = np.nonzero(same >= least)
+        a, b = a + at, b + at
+        new = first[a] != first[b]
+        if new.any():
+            first = local_components(size, np.concatenate([first, a[new]]), np.concatenate([np.arange(size), b[new]]))
+    return first
+
+
 def _similar_in_buckets(table: pa.Table, least: float) -> pa.Table:
     """Compare the sketches within each bucket; one edge from each node to its group's first."""
     table = table.sort_by([("path", "ascending"), ("node", "ascending")]).combine_chunks()
     path, node = table["path"].to_numpy(), table["node"].to_numpy()
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
+    least = math.ceil(least * COORDINATES)
+    start = np.flatnonzero(np.concatenate(([True], path[1:] != path[:-1]))) if len(path) else np.zeros(0, dtype=np.int64)
+    size = np.diff(np.append(start, len(path)))
+    first = np.arange(len(path))
+    # small buckets side by side, large ones one by one
     a, b, step = [], [], 1
-    left = np.arange(len(path) - 1)
+    left = np.flatnonzero(np.repeat(size <= 64, size))
     while len(left):
         left = left[(left + step < len(path))]
         left = left[path[left] == path[left + step]]
         for part in np.array_split(left, 1 + len(left) // 50_000):
-            alike = part[(sketch[part] == sketch[part + step]).sum(axis=1) >= least * COORDINATES]
+            alike = part[(sketch[part] == sketch[part + step]).sum(axis=1) >= least]
             a.append(alike)
             b.append(alike + step)
         step += 1
-    first = local_components(len(path), np.concatenate([*a, left]).astype(np.int64),
-                             np.concatenate([*b, left]).astype(np.int64)) if len(path) else left
+    if a:
+        first = local_components(len(path), np.concatenate(a), np.concatenate(b))
+    for i, n in zip(start[size > 64].tolist(), size[size > 64].tolist()):
+        first[i:i + n] = i + _components_of_bucket(sketch[i:i + n], least)
     moved = first != np.arange(len(first))
     return pa.table({"a": node[first[moved]], "b": node[moved]})
 
