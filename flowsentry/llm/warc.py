@@ -21,10 +21,10 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_lookup
 from ..session import fresh_run_dir
 from ..sources.tables import read_table
 
-FILE_BYTES = 32 << 20
 LEAST_SHARED_BYTES = 0
 _CHUNK = 1 << 20
 _MOST_HEADER = 1 << 16
@@ -206,20 +206,26 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", uri: str
     Of pages with equal payloads of at least ``least_shared`` bytes the one
     with the smallest key is stored, the others refer to it.  Null bodies are
     empty, a null uri is blank.  Null keys are written as ``null`` and count
-    as the largest; rows that share the smallest key are all stored.
+    as the largest; rows that share the smallest key are all stored.  Without
+    ``files`` each task that reads pages writes one archive.
     """
-    if files is None:
-        files = 1 + (pages.agg(F.sum(F.octet_length(body))).first()[0] or 0) // FILE_BYTES
     store, name = _store(f"{folder}/warc")
     store.create_dir(name, recursive=True)
     payload = F.coalesce(F.col(body).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(uri), F.lit("")).alias("uri"),
-                        payload.alias("payload"), F.sha1(payload).alias("sha"))
-    shared = (rows.filter(F.octet_length("payload") >= least_shared).groupBy("sha")
-              .agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1").select("sha", "first"))
-    placed = rows.join(shared, "sha", "left").select(
-        "key", "uri", "payload", F.when(F.coalesce(F.col("key") > F.col("first"), F.col("first").isNotNull()
-                                                   & F.col("key").isNull()), F.col("first")).alias("first"))
+    number = F.col(key).cast("long")
+    # what a page holds and which page it is, as one value without nulls
+    held = F.concat_ws(" ", F.sha1(payload), F.coalesce(number.cast("string"), F.lit("null")))
+    rows = pages.select(number.alias("key"), F.coalesce(F.col(uri), F.lit("")).alias("uri"), payload.alias("payload"),
+                        held.alias("held"))
+    digests = pages.filter(F.octet_length(payload) >= least_shared).select(
+        number.alias("key"), held.alias("held"), F.sha1(payload).alias("sha"))
+    shared = (digests.groupBy("sha").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+              .filter("n > 1 AND first IS NOT NULL").select("sha", "first"))
+    # Payloads stay where they are read, unless the revisits are too many to send to all tasks.
+    revisits = digests.join(shared, "sha").filter("key IS NULL OR key > first").select("held", "first").distinct()
+    placed = join_lookup(rows, revisits, "held", "left").select("key", "uri", "payload", "first")
+    if files:
+        placed = placed.repartition(files)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, sink, count = f"{folder}/warc/{uuid.uuid4().hex}.warc.gz", None, 0
@@ -237,7 +243,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", uri: str
             sink.close()
             yield pa.record_batch({"file": [path], "records": pa.array([count], pa.int64())})
 
-    placed.repartition(int(files)).mapInArrow(write, "file string, records long").write.parquet(f"{folder}/files")
+    placed.mapInArrow(write, "file string, records long").write.parquet(f"{folder}/files")
     return pages.sparkSession.read.parquet(f"{folder}/files")
 
 
