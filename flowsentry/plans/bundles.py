@@ -10,7 +10,7 @@ from ..operators.models import CATALOG
 from ..sources.tables import read_table
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest save of each name."""
     saves = read_table(spark, data_dir, "model_bundles")
     latest = F.max_by(F.struct(*saves.columns), F.struct("saved_at", "bundle_id"))
@@ -19,7 +19,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_model_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved bundles with model, configuration version, features and accuracies."""
-    return _current(spark, data_dir).select("name", "model", "version", "features", "validation_accuracy",
+    return current_bundles(spark, data_dir).select("name", "model", "version", "features", "validation_accuracy",
                                             "test_accuracy")
 
 
@@ -28,7 +28,7 @@ def load_model_report(spark: SparkSession, data_dir: str, name: str | None = Non
 
     With ``name`` only that bundle; an unknown or incomplete one is an error.
     """
-    bundles = _current(spark, data_dir)
+    bundles = current_bundles(spark, data_dir)
     lacks = lambda column, text: F.when(F.col(column).isNull(), F.lit(text))
     missing = F.array_compact(F.array(lacks("features", "features"), lacks("model_file", "model"),
                                       lacks("classes", "target_enc")))
@@ -59,5 +59,5 @@ def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifiers that can be trained, and how many saved bundles each has."""
     models = spark.createDataFrame([(i, name, default) for i, name, _, default in CATALOG],
                                    "model string, name string, is_default boolean")
-    saved = _current(spark, data_dir).groupBy("model").agg(F.count(F.lit(1)).alias("saved_bundles"))
+    saved = current_bundles(spark, data_dir).groupBy("model").agg(F.count(F.lit(1)).alias("saved_bundles"))
     return models.join(saved, "model", "left").na.fill(0, ["saved_bundles"])

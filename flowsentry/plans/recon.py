@@ -126,7 +126,7 @@ def cve_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return recon.cve_lookup(versions, _t(spark, data_dir, "cve_feed"))
 
 
-def _report(spark, data_dir):
+def stored_report(spark, data_dir):
     """The rows of the report, computed once and kept in the checkpoint folder."""
     shared_root(spark)
     return recon.report_rows(_t(spark, data_dir, "scan_requests"), _t(spark, data_dir, "host_lookups"),
@@ -142,7 +142,7 @@ def recon_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     (``export_json``, ``export_csv``, ``export_text``).
     """
     run = fresh_run_dir(spark, "recon", out_dir)
-    report = _report(spark, data_dir)
+    report = stored_report(spark, data_dir)
     recon.target_errors(_resolved(spark, data_dir)).write.parquet(f"{run}/target_errors")
     reputation_enrich(spark, data_dir).write.parquet(f"{run}/reputation")
     _summary(spark, data_dir, report).write.parquet(f"{run}/summary")
@@ -168,7 +168,7 @@ def reputation_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open ports per scan and target with banners cut to 40 characters."""
-    rep = _report(spark, data_dir)
+    rep = stored_report(spark, data_dir)
     return rep.select("scan_id", "target", F.concat_ws("/", F.col("port").cast("string"), "protocol").alias("port_proto"),
                       F.lit("open").alias("state"), "service", shorten("banner", 40, 37).alias("banner_short"))
 
@@ -214,7 +214,7 @@ def write_text(df: DataFrame, path: str) -> None:
 
 
 def _export(spark, data_dir, out_dir, builder, writer, job):
-    rep = _report(spark, data_dir)
+    rep = stored_report(spark, data_dir)
     out = builder(rep)
     run = fresh_run_dir(spark, job, out_dir)
     writer(out, run)
@@ -238,7 +238,7 @@ def export_scan_text(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scan: distinct targets planned, open ports reported, observation time span."""
-    return _summary(spark, data_dir, _report(spark, data_dir))
+    return _summary(spark, data_dir, stored_report(spark, data_dir))
 
 
 def _summary(spark, data_dir, report):
@@ -255,7 +255,7 @@ def _summary(spark, data_dir, report):
 
 def host_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reported host: open ports, distinct related CVEs, worst CVSS and abuse score."""
-    rep = _report(spark, data_dir)
+    rep = stored_report(spark, data_dir)
     ports = rep.groupBy("target").agg(F.countDistinct("protocol", "port").alias("open_ports"))
     cves = rep.select("target", F.explode("cves").alias("cve_id")).distinct()
     feed = _t(spark, data_dir, "cve_feed").select("cve_id", "cvss")
