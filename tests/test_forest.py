@@ -68,3 +68,17 @@ def test_empty_tables(spark, rows):
     grown = grow_forest(rows.limit(0), ["a"], 2, EXACT)
     assert [r.probabilities for r in score_forest(rows.limit(1), ["a"], grown, 2, EXACT).collect()] == [[0.5, 0.5]]
     assert score_forest(rows.limit(0), ["a"], grown, 2, EXACT).count() == 0
+
+
+def test_large_forests_are_scored_in_few_jobs(spark, rows, monkeypatch):
+    """However many times larger than what tasks can hold, a forest takes one pass and gives the same shares."""
+    features = ["a", "b c", "d"]
+    grown = grow_forest(rows, features, 4, Settings(trees=12))
+    shares = lambda df: sorted((r.id, tuple(np.round(r.probabilities, 9))) for r in df.collect())
+    sent = shares(score_forest(rows, features, grown, 4))
+    monkeypatch.setattr(forest, "SLICE_BYTES", 500)
+    spark.sparkContext.setJobGroup("large forest", "scoring")
+    dealt = shares(score_forest(rows, features, grown, 4))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert dealt == sent
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("large forest")) < 15
