@@ -114,3 +114,20 @@ def test_spelling_probabilities_sum_to_one():
     ends = context_mixing.spelling_scores(np.zeros(0, np.uint8), np.zeros(1, np.int64), mixer)
     ones = context_mixing.spelling_scores(firsts, np.ones(255, np.int64), mixer)
     assert 0 < (10 ** ends).sum() + (10 ** ones).sum() <= 1 + 1e-9
+
+
+def test_every_word_has_its_say_in_the_mixer():
+    """Sums over parts of the vocabulary add up to those of all words, the last ones included."""
+    rng = np.random.default_rng(3)
+    size = rng.integers(2, 9, 70_000)
+    data = rng.integers(97, 105, size.sum()).astype(np.uint8)
+    data[size[:60_000].sum():] += 9
+    counts = context_mixing.count_contexts(data, size)
+    cut = size[:60_000].sum()
+    sums = [context_mixing.weigh_predictors(counts, data[a:b], s)
+            for a, b, s in ((0, cut, size[:60_000]), (cut, len(data), size[60_000:]))]
+    letters = (size + 1).sum()
+    hits = (sums[0] + sums[1])[-8 * (len(context_mixing.ORDERS) + 1) * 33 * 2:]
+    assert hits.sum() == 8 * letters
+    first, both = (context_mixing.mixer_of(counts, x) for x in (sums[0], sums[0] + sums[1]))
+    assert not np.allclose(first.weights, both.weights, atol=1e-6)
