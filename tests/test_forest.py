@@ -82,3 +82,25 @@ def test_large_forests_are_scored_in_few_jobs(spark, rows, monkeypatch):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert dealt == sent
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("large forest")) < 15
+
+
+def test_few_trees_at_a_time(spark, rows, monkeypatch):
+    """Rows are dealt to some trees, and these copies deleted, before the next trees; the forest stays the same."""
+    features = ["a", "b c", "d"]
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName(): files.apply(i).length() for i in range(files.size())}
+
+    shares = lambda grown: sorted((r.id, tuple(np.round(r.probabilities, 9)))
+                                  for r in score_forest(rows, features, grown, 4).collect())
+    whole = shares(grow_forest(rows, features, 4, Settings(trees=40)))
+    monkeypatch.setattr(forest, "DEALT_COPIES", 1)
+    monkeypatch.setattr(forest, "SLICE_BYTES", 500)
+    before = shuffled()
+    grown = grow_forest(rows, features, 4, Settings(trees=40))
+    left = sum(size for name, size in shuffled().items() if name not in before)
+    # 40 copies of about 900 rows, each of six numbers, would take several times as much
+    assert left < 2 * 900 * 6 * 8
+    assert shares(grown) == whole
