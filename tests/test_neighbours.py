@@ -69,6 +69,11 @@ def test_knn_join_tiny_and_duplicates(spark, monkeypatch):
         knn.knn_join(queries, sites, ["x", "y"], 3, same_group=True)).collect()}
     assert 6 not in same  # the only 'c' point has no same-class neighbour
     assert sorted(n.c for n in same[2]) == ["b"]
+    # neighbours without coordinates are the same ones
+    bare = knn.knn_join(queries, sites, ["x", "y"], 3, places=False)
+    assert bare.columns == ["qid", "nid", "d", "nclass", "n"]
+    assert {r.qid: [n[:4] for n in r.nbrs] for r in knn.neighbour_lists(bare).collect()} == {
+        q: [n[:4] for n in nbrs] for q, nbrs in lists.items()}
 
 
 def test_approx_nearest_neighbours_accuracy(spark, sf001, monkeypatch):
