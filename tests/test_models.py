@@ -106,3 +106,23 @@ def test_trees_separate_close_values(spark):
     train = spark.createDataFrame(rows, "x double, class string")
     model = ops.fit("decision_tree", train, ["x"], ["common", "rare"], None)
     assert ops.predict(model, "decision_tree", train, ["common", "rare"]).filter("predicted <> class").count() == 0
+
+
+def test_logistic_regression_takes_few_passes(spark, tmp_path, monkeypatch):
+    """Newton steps reach the same probabilities as many gradient steps, and the saved model gives them again."""
+    from pyspark.ml import PipelineModel
+    rng = np.random.default_rng(0)
+    x = rng.standard_normal((600, 3))
+    y = (x @ rng.standard_normal((3, 4)) + rng.gumbel(size=(600, 4))).argmax(axis=1)
+    rows = spark.createDataFrame([(*map(float, v), "abcd"[c]) for v, c in zip(x, y)], "a double, `b c` double, d double, class string")
+    feats, classes = ["a", "b c", "d"], list("abcd")
+    shares = lambda model: np.array([r.probabilities for r in ops.class_probabilities(model, rows, feats, classes).collect()])
+    spark.sparkContext.setJobGroup("newton", "fit")
+    model = ops.fit("logistic_regression", rows, feats, classes, None)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("newton")) < 40
+    model.write().save(str(tmp_path / "model"))
+    monkeypatch.setattr(ops, "NEWTON_SIZE", 0)
+    expected = shares(ops.fit("logistic_regression", rows, feats, classes, None))
+    assert np.abs(shares(model) - expected).max() < 1e-3
+    assert np.array_equal(shares(PipelineModel.load(str(tmp_path / "model"))), shares(model))
