@@ -111,3 +111,22 @@ def test_thin_groups_have_their_own_regions(spark, monkeypatch):
         # all points up to the fourth distance are there, ties included
         got = sorted(n.d for n in found[r.site_id] for _ in range(n.n) if n.d <= want[3])
         assert got == want[want <= want[3]].tolist()
+
+
+def test_all_sites_can_ask_without_a_second_table(spark):
+    # made-up points in several regions, so that some neighbours lie across a border
+    rng = np.random.default_rng(8)
+    rows = [(i, float(a), float(b), "ab"[i % 2]) for i, (a, b) in enumerate(rng.normal(size=(20_000, 2)))]
+    sites = knn.to_sites(spark.createDataFrame(rows, "pid long, x double, y double, class string"), ["x", "y"]).checkpoint()
+    queries = sites.select(F.col("site_id").alias("qid"), "class", "x", "y")
+
+    def lists(asked):
+        found = knn.knn_join(asked, sites, ["x", "y"], 3, places=False)
+        return {r.qid: [tuple(n) for n in r.nbrs] for r in knn.neighbour_lists(found).collect()}
+
+    own = lists(None)
+    assert own == lists(queries)
+    at = np.array([r[1:3] for r in rows])
+    for i in range(0, len(rows), 997):
+        distance = np.sqrt(((at - at[i]) ** 2).sum(axis=1))
+        assert [n[1] for n in own[i][:3]] == np.argsort(distance)[1:4].tolist()
