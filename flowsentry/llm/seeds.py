@@ -31,18 +31,18 @@ def ask(found: Anchors, order: np.ndarray, block: int, parts: int) -> pa.Table:
     low, high = np.minimum.reduceat(context, heads), np.maximum.reduceat(context, heads)
     context = np.where(low == high, low | np.uint64(1), _SEVERAL)
     first = np.minimum.reduceat(order[found.row[at]], heads)
-    return B.pack([(part, block, 0, seed[i], context[i].view(np.uint8).reshape(-1, 8)[:, :6].copy(), first[i])
+    return B.pack([(part, block, 0, B.by_byte(seed[i]), context[i].view(np.uint8).reshape(-1, 8)[:, :6], B.by_byte(first[i]))
                    for part, i in B.to_parts(seed, parts)])
 
 
 def answer(table: pa.Table) -> pa.Table:
     """For each block, the anchors with an earlier copy of the context and those with other contexts."""
-    seed, sender = B.gather(table, "a", np.uint64)
+    seed, sender = B.gather(table, "a", np.uint64, by_byte=True)
     packed, _ = B.gather(table, "b", np.uint8)
     context = np.zeros((len(seed), 8), dtype=np.uint8)
     context[:, :6] = packed.reshape(-1, 6)
     context = context.view(np.uint64)[:, 0]
-    first, _ = B.gather(table, "c", np.int64)
+    first, _ = B.gather(table, "c", np.int64, by_byte=True)
     at, heads = B.first_of_groups(seed)
     size = np.diff(np.append(heads, len(seed)))
     low, high = np.minimum.reduceat(context[at], heads), np.maximum.reduceat(context[at], heads)

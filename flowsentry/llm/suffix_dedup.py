@@ -25,8 +25,8 @@ from .hashing import CODES, SLICE, Spans
 
 SPAN_BYTES = 50
 GRAM_BYTES = 20
-# Suffixes that are sorted at a time, about.
-SORTED = 1 << 20
+# Suffixes that are sorted at a time, about; each takes some 300 bytes meanwhile.
+SORTED = 1 << 17
 _SPANS, _ASK = 3, 4
 
 
@@ -40,8 +40,10 @@ def suffix_array(data: np.ndarray, start: np.ndarray, end: np.ndarray, least: in
     if not len(kept):
         return kept, kept
     longest = int((end - start).max())
-    eights = np.lib.stride_tricks.sliding_window_view(
-        np.concatenate((data, np.zeros(longest + 8, dtype=np.uint8))), 8)
+    beyond = int(start.max()) + longest + 8 - len(data)
+    if beyond > 0:
+        data = np.append(data, np.zeros(beyond, dtype=np.uint8))
+    eights = np.lib.stride_tricks.sliding_window_view(data, 8)
     words = []
     for at in range(0, longest, 8):
         over = np.clip(start + at + 8 - end, 0, 8).astype(np.uint64) * np.uint64(8)  # bits beyond the suffix
@@ -74,17 +76,22 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, least: int) -> Iterato
     for at in range(0, places, SLICE):
         hashes[at:at + SLICE] = Spans(CODES[data[at:at + SLICE + least - 1]]).windows(least)
     slices = 1 + places // SORTED
-    slot = np.empty(places, dtype=np.int32)
+    slot = np.empty(places, dtype=np.int16)
     for at in range(0, places, SLICE):
         slot[at:at + SLICE] = hashes[at:at + SLICE] % np.uint64(slices)
     for edge in bounds[1:]:
         slot[max(edge - least + 1, 0):edge] = -1
-    for i in range(slices):
-        start = np.flatnonzero(slot == i)
-        here = hashes[start]
-        order = np.argsort(here)
-        same = here[order[1:]] == here[order[:-1]]
-        yield np.sort(start[order[np.append(same, False) | np.concatenate(([False], same))]]) if len(start) else start
+    # slices are picked from a few at a time, so that not every slice looks through all places
+    some = 1 + int(slices ** 0.5)
+    for first in range(0, slices, some):
+        near = np.flatnonzero((slot >= first) & (slot < first + some))
+        slot_near = slot[near]
+        for i in range(first, min(first + some, slices)):
+            start = near[slot_near == i]
+            here = hashes[start]
+            order = np.argsort(here)
+            same = here[order[1:]] == here[order[:-1]]
+            yield np.sort(start[order[np.append(same, False) | np.concatenate(([False], same))]]) if len(start) else start
 
 
 def maximal_repeats(shared: np.ndarray, before: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +168,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
         where = np.stack([row, start - texts.bounds[row]], axis=1).astype(np.int32)
         for part, i in B.to_parts(parts_key, blocks):
             i = i[np.argsort(start[i])]
-            rows.append((part, block, _ASK, _cut_out(texts.data, start[i], size[i]), size[i].astype(np.int32),
-                         texts.order[row[i]], where[i]))
+            rows.append((part, block, _ASK, _cut_out(texts.data, start[i], size[i]), B.by_byte(size[i].astype(np.int32)),
+                         B.by_byte(texts.order[row[i]]), B.by_byte(where[i])))
         return B.pack(rows)
 
     def match(table: pa.Table) -> pa.Table:
@@ -171,14 +178,16 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
         if not len(asked):
             return done
         data, _ = B.gather(asked, "a", np.uint8)
-        size, sender = B.gather(asked, "b", np.int32)
-        doc, _ = B.gather(asked, "c", np.int64)
-        where = B.gather(asked, "d", np.int32)[0].reshape(-1, 2)
+        size, sender = B.gather(asked, "b", np.int32, by_byte=True)
+        doc, _ = B.gather(asked, "c", np.int64, by_byte=True)
+        where = B.gather(asked, "d", np.int32, by_byte=True)[0].reshape(-1, 2)
         bounds = np.concatenate(([0], np.cumsum(size.astype(np.int64))))
+        # suffixes are read in steps of eight bytes, also at the end
+        padded = np.append(data, np.zeros(int(size.max()) + 8, dtype=np.uint8))
         texts, cuts = [np.zeros(0, dtype=np.int64)], [np.zeros((0, 3), dtype=np.int64)]
         for start in repeated_starts(data, bounds, span):
             text_of = np.searchsorted(bounds, start, "right") - 1
-            order, shared = suffix_array(data, start, bounds[text_of + 1], span)
+            order, shared = suffix_array(padded, start, bounds[text_of + 1], span)
             start, text_of = start[order], text_of[order]
             before = np.where(start == bounds[text_of], -1, data[start - 1].astype(np.int64))
             who, length = maximal_repeats(shared, before, doc[text_of])

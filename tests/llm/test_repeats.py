@@ -1,8 +1,10 @@
 """Repeated passages and byte strings against plain sets of all windows."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from flowsentry.llm import seeds, substring_dedup, suffix_dedup
+from flowsentry.llm import blocks, seeds, substring_dedup, suffix_dedup
 
 
 def plain(rows, span, split, within):
@@ -57,10 +59,27 @@ def test_carried_columns(odd_docs):
 
 
 def test_repeated_suffixes_are_maximal():
-    import numpy as np
     data = np.frombuffer(b"xabcdeyabcdez", np.uint8)
     start = np.array([1, 2, 7, 8])
     order, shared = suffix_dedup.suffix_array(data, start, np.array([6, 6, 12, 12]), 3)
     before = np.array([-1 if s in (1, 7) else data[s - 1] for s in start[order]])
     who, length = suffix_dedup.maximal_repeats(shared, before, np.array([0, 0, 1, 1])[order])
     assert [(start[order[w]], n) for w, n in zip(who, length)] == [(7, 5)]
+
+
+def test_many_repeats_are_sorted_few_at_a_time():
+    """Memory depends on a slice, not on how much text has a common anchor."""
+    rng = np.random.default_rng(1)
+    half = rng.integers(97, 123, 1_000_000).astype(np.uint8)
+    slices = list(suffix_dedup.repeated_starts(np.concatenate([half, half]), np.array([0, len(half), 2 * len(half)]), 50))
+    assert sorted(np.concatenate(slices)) == [*range(len(half) - 49), *range(len(half), 2 * len(half) - 49)]
+    assert max(map(len, slices)) < 200_000
+
+
+def test_small_numbers_are_sent_in_few_bytes():
+    ids = np.random.default_rng(2).integers(0, 200_000, 4000)
+    sent = blocks.by_byte(ids)
+    packed, plain_size = (len(pa.compress(x.tobytes(), "lz4_raw", asbytes=True)) for x in (sent, ids))
+    assert packed < 0.7 * plain_size
+    back, sender = blocks.gather(blocks.pack([(0, 0, 0, sent), (0, 1, 0, sent[:, :0])]), "a", np.int64, by_byte=True)
+    assert back.tolist() == ids.tolist() and not sender.any()
