@@ -105,6 +105,21 @@ def test_text_scores(spark, passages, odd_docs, no_docs):
     assert context_mixing.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_learning_leaves_no_copies_of_the_texts(spark, passages):
+    """What learning shuffled is gone before texts are dealt again to be scored."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName(): files.apply(i).length() for i in range(files.size())}
+
+    before = shuffled()
+    scored = context_mixing.score_texts(passages.withColumn("held_out", F.lit(False)), blocks=3)
+    left = sum(size for name, size in shuffled().items() if name.startswith("shuffle") and name not in before)
+    assert left < 10_000
+    assert scored.count() == passages.count()
+
+
 def test_spelling_probabilities_sum_to_one():
     words = [b"", b"ab", b"abc", b"b", b"bca"]
     data, size = np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words])
