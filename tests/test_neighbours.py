@@ -130,3 +130,24 @@ def test_all_sites_can_ask_without_a_second_table(spark):
     for i in range(0, len(rows), 997):
         distance = np.sqrt(((at - at[i]) ** 2).sum(axis=1))
         assert [n[1] for n in own[i][:3]] == np.argsort(distance)[1:4].tolist()
+
+
+def test_strangers_are_the_nearest_of_other_groups(spark, monkeypatch):
+    monkeypatch.setattr(knn, "REGION_SITES", 200)
+    # made-up points: two clouds on a grid that overlap a little, with ties and copies
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.integers(0, 60, (1500, 2)), rng.integers(50, 110, (1500, 2))]).astype(float)
+    rows = [(i, "ab"[i >= 1500], *map(float, v)) for i, v in enumerate(x)]
+    sites = knn.to_sites(spark.createDataFrame(rows, "pid long, class string, x double, y double"), ["x", "y"]).checkpoint()
+    group = {r.site_id: r["class"] for r in sites.collect()}
+
+    def nearest(found):
+        least = {}
+        for r in found:
+            least[r.qid] = min(r.d, least.get(r.qid, np.inf))
+        return {(r.qid, r.nid, r.d, r.n) for r in found if r.d == least[r.qid] and r.nclass != group[r.qid]}
+
+    every = knn.knn_join(None, sites, ["x", "y"], 1, places=False).collect()
+    some = knn.knn_join(None, sites, ["x", "y"], 1, places=False, strangers=True).collect()
+    assert nearest(some) == nearest(every) and len(nearest(every)) > 10
+    assert len(some) < len(every) / 3
