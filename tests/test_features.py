@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowsentry.operators.features import exact_quantiles
 from flowsentry.plans import features as q
@@ -55,3 +56,18 @@ def test_exact_quantiles_match_numpy(spark, n):
     for name, column in (("x", x), ("hot", hot)):
         for p in (0.25, 0.5, 0.75):
             assert got[name, p] == pytest.approx(np.quantile(column, p), abs=1e-12)
+
+
+def test_quantile_sketches_stay_small(spark):
+    """The sketches of all partitions meet in one task, so they must be far smaller than the column."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName(): files.apply(i).length() for i in range(files.size())}
+
+    rows, before = spark.range(2_000_001).select(F.pmod(F.col("id") * 7919, F.lit(2_000_001)).cast("double").alias("x")), shuffled()
+    found = exact_quantiles(rows, ["x"])
+    sent = sum(size for name, size in shuffled().items() if name.startswith("shuffle") and name not in before)
+    assert sent < 4_000_000
+    assert {r.p: r.value for r in found.collect()} == {0.25: 500_000.0, 0.5: 1_000_000.0, 0.75: 1_500_000.0}
